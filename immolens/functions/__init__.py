@@ -8,6 +8,7 @@ from immolens.functions.values import (
     parse_surface_text,
     parse_whole_number,
     truncated_int,
+    unescape_surrogate_pairs,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "parse_surface_text",
     "parse_whole_number",
     "truncated_int",
+    "unescape_surrogate_pairs",
 ]

@@ -32,7 +32,7 @@ def parse_price_text(text: str | Column) -> Column:
 def parse_french_date(text: str | Column) -> Column:
     """The last ``dd/MM/yyyy`` in the text as a date; NULL if absent or impossible."""
     found = F.regexp_extract(_col(text), r"^.*([0-9]{2}/[0-9]{2}/[0-9]{4})", 1)
-    return F.try_to_date(F.nullif(found, F.lit("")), F.lit("dd/MM/yyyy"))
+    return F.try_to_date(F.nullif(found, F.lit("")), "dd/MM/yyyy")
 
 
 def parse_surface_text(text: str | Column) -> Column:
@@ -46,6 +46,27 @@ def truncated_int(text: str | Column) -> Column:
     return _col(text).try_cast("double").try_cast("int")
 
 
+# A JSON escape of one character outside the Basic Multilingual Plane (a surrogate pair).
+_SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
+
+def unescape_surrogate_pairs(json_text: str | Column) -> Column:
+    """Replace ``\\uD83C\\uDFE0``-style escapes in JSON text by the characters they encode.
+
+    Spark's JSON writer escapes characters outside the Basic Multilingual Plane
+    (emoji) when it re-serialises a parsed value; this restores the text as the
+    source wrote it. Built from split, unhex and a UTF-16 decode, so it stays
+    inside the JVM.
+    """
+    text = _col(json_text)
+    parts = F.split(text, _SURROGATE_PAIR)
+    escapes = F.regexp_extract_all(text, F.lit(f"({_SURROGATE_PAIR})"), 1)
+    chars = F.transform(escapes, lambda e: F.decode(F.unhex(F.regexp_replace(e, r"\\u", "")), "UTF-16BE"))
+    rest = F.zip_with(chars, F.slice(parts, 2, F.size(parts)), lambda c, p: F.concat(c, p))
+    decoded = F.concat(F.get(parts, 0), F.array_join(rest, ""))
+    return F.when(text.rlike(_SURROGATE_PAIR), decoded).otherwise(text)
+
+
 def first_attribute(key: str, attributes: str | Column = "attributes") -> Column:
     """The first entry of an attribute list whose key equals ``key`` exactly, or NULL."""
     return F.get(F.filter(_col(attributes), lambda a: a["key"] == F.lit(key)), 0)

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immolens.functions import html as html_helper
-from immolens.functions import parse_french_date, parse_price_text, parse_surface_text, parse_whole_number
+from immolens.functions import (
+    parse_french_date,
+    parse_price_text,
+    parse_surface_text,
+    parse_whole_number,
+    unescape_surrogate_pairs,
+)
 from immolens.functions.tasks import ship_by_value
 from immolens.sources.tables import usable_pages
 
@@ -113,7 +119,7 @@ def extract_page_state(pages: DataFrame) -> DataFrame:
     """The search total (0 when absent) and the page-state JSON text of each usable page."""
     html = F.col("html")
     total = F.regexp_extract(html, TOTAL_PATTERN, 1)
-    state = F.when(html.rlike(STATE_PATTERN), F.trim(F.regexp_extract(html, STATE_PATTERN, 1)))
+    state = F.when(html.rlike(STATE_PATTERN), strip_space(F.regexp_extract(html, STATE_PATTERN, 1)))
     return usable_pages(pages).select(
         "url",
         "fetched_at",
@@ -122,6 +128,11 @@ def extract_page_state(pages: DataFrame) -> DataFrame:
     )
 
 
+def strip_space(text: Column) -> Column:
+    """Remove leading and trailing white space of any kind (``trim`` removes only blanks)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def page_ads(state_json: Column) -> Column:
     """The listings array of a page state as compact JSON texts; NULL when unusable."""
     return F.from_json(state_json, ADS_SCHEMA)["adSearch"]["data"]["ads"]
@@ -133,7 +144,13 @@ def explode_page_listings(states: DataFrame) -> DataFrame:
     return (
         states.select("url", "fetched_at", F.posexplode(page_ads(F.col("state_json"))).alias("pos", "json"))
         .withColumn("list_id", listing_id)
-        .select("url", "fetched_at", F.col("pos").cast("int").alias("pos"), "list_id", "json")
+        .select(
+            "url",
+            "fetched_at",
+            F.col("pos").cast("int").alias("pos"),
+            "list_id",
+            unescape_surrogate_pairs(F.col("json")).alias("json"),
+        )
     )
 
 

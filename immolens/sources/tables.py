@@ -54,7 +54,7 @@ def read_seeds_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_seeds(seeds: DataFrame) -> DataFrame:
     """Trim seed URLs and drop empty ones; repeats are kept."""
-    trimmed = seeds.select(F.trim(F.col("url")).alias("url"))
+    trimmed = seeds.select(F.regexp_replace(F.col("url"), r"^\s+|\s+$", "").alias("url"))
     return trimmed.filter(F.col("url").isNotNull() & (F.col("url") != ""))
 
 
