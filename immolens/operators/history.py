@@ -185,3 +185,36 @@ def listing_lifetimes(latest: DataFrame) -> DataFrame:
         F.avg(days).alias("avg_days"),
         F.max(days).alias("max_days"),
     )
+
+
+def latest_state(rows: DataFrame) -> DataFrame:
+    """Latest-state rows (payload, first_seen, last_seen) of a batch of log rows."""
+    return latest_versions(rows)
+
+
+def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of latest-state rows into a latest-state table by ``list_id``.
+
+    For each id the seen range widens (earliest first, latest last run) and the
+    payload of the later run wins, with the same ``index_date``-then-payload
+    tie-break as :func:`latest_versions`. Because that rule is associative and
+    idempotent, merging runs one at a time in time order gives the table that
+    :func:`latest_versions` computes over all rows at once, and merging a run
+    again changes nothing. One shuffle by ``list_id``; both sides are already
+    one row per id.
+    """
+    carried = [c for c in PAYLOAD_COLUMNS if c != "list_id"]
+    both = table.unionByName(batch)
+    best = F.max(
+        F.struct(
+            F.col("last_seen").alias("_run_at"),
+            F.col("index_date").alias("_index_date"),
+            *[F.col(c) for c in carried],
+        )
+    ).alias("_best")
+    merged = both.groupBy("list_id").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), best
+    )
+    return merged.select(
+        "list_id", *[F.col("_best")[c].alias(c) for c in carried], "first_seen", "last_seen"
+    )

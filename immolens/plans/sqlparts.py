@@ -41,6 +41,51 @@ def trunc_int(expr: str) -> str:
     return f"TRY_CAST(trunc(TRY_CAST({expr} AS DOUBLE)) AS INTEGER)"
 
 
+def _duck_type(dt) -> object:
+    from pyspark.sql import types as T
+
+    if isinstance(dt, T.StructType):
+        return {f.name: _duck_type(f.dataType) for f in dt.fields}
+    if isinstance(dt, T.ArrayType):
+        return [_duck_type(dt.elementType)]
+    return {
+        T.LongType: "BIGINT",
+        T.StringType: "VARCHAR",
+        T.BooleanType: "BOOLEAN",
+        T.DoubleType: "DOUBLE",
+    }[type(dt)]
+
+
+def _listing_structure() -> str:
+    import json
+
+    return json.dumps(_duck_type(S.LISTING)).replace("'", "''")
+
+
+# Good raw listing texts parsed under the listing schema: one JSON object with an integer id.
+PARSED_CTE = f"""
+raw_t AS (SELECT part, json, CASE WHEN json_valid(json) THEN json_type(json) END AS jt FROM listing_json),
+ok_t AS (SELECT part, json FROM raw_t
+         WHERE CASE WHEN jt = 'OBJECT' THEN coalesce(json_type(json, '$.list_id') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
+               ELSE false END),
+parsed AS (SELECT unnest(json_transform(json, '{_listing_structure()}')), part FROM ok_t)
+"""
+
+
+def latest_cte(source: str) -> str:
+    """The latest version of each listing of ``source`` (rows with ``part``), with its seen range."""
+    return f"""
+log_t AS (SELECT *, {RUN_AT} AS run_at FROM {source} WHERE list_id IS NOT NULL),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY list_id ORDER BY run_at DESC, index_date DESC NULLS LAST) AS rn,
+    min(run_at) OVER (PARTITION BY list_id) AS first_seen,
+    max(run_at) OVER (PARTITION BY list_id) AS last_seen
+  FROM log_t),
+latest AS (SELECT * EXCLUDE (rn, part, run_at) FROM ranked WHERE rn = 1)
+"""
+
+
 # The latest version of each listing, nested, with its seen range.
 LATEST_CTE = f"""
 log_t AS (SELECT *, {RUN_AT} AS run_at FROM listing_log WHERE list_id IS NOT NULL),

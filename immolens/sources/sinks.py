@@ -18,6 +18,9 @@ from immolens.functions import run_id
 # Partition column of run-partitioned tables: the run's epoch milliseconds.
 RUN_PARTITION = "run_id"
 
+# How NULL is written in CSV exports, distinct from the empty string.
+CSV_NULL = "\\N"
+
 CONSOLIDATED = T.StructType(
     S.LISTING.fields
     + [T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType())]
@@ -41,15 +44,16 @@ def read_consolidated_json(spark: SparkSession, path: str) -> DataFrame:
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
     """Write CSV with a header; ``mode="error"`` refuses an existing target.
 
-    Values are always quoted when needed and escaped by doubling quotes, so text
-    with commas, quotes and newlines survives a multi-line read.
+    Values are quoted when needed and quotes are doubled, so text with commas,
+    quotes and newlines survives a multi-line read. NULL is written as ``\\N``
+    and the empty string as ``""``, so the two stay distinct.
     """
     out = df.repartition(1) if single_file else df
     (
         out.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
-        .option("quoteAll", False)
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 
@@ -61,6 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
