@@ -116,10 +116,14 @@ def append_snapshot(listings: DataFrame, path: str, run_ts: str | None = None) -
     append_runs(rows.select(*S.PAYLOAD_COLUMNS, "part"), path)
 
 
+def snapshot_file_schema() -> T.StructType:
+    """Schema of the run-partitioned log's files, its partition column included."""
+    return T.StructType(S.LISTING_LOG.fields + [T.StructField(RUN_PARTITION, T.LongType())])
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The run-partitioned snapshot log with its declared schema."""
-    schema = T.StructType(S.LISTING_LOG.fields + [T.StructField(RUN_PARTITION, T.LongType())])
-    return spark.read.schema(schema).parquet(path).drop(RUN_PARTITION)
+    return spark.read.schema(snapshot_file_schema()).parquet(path).drop(RUN_PARTITION)
 
 
 def append_raw_json(raw: DataFrame, path: str) -> None:
