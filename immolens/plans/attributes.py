@@ -9,7 +9,7 @@ from immolens.operators import attributes as A
 from immolens.operators import history as H
 from immolens.plans.history import consolidated_versions
 from immolens.plans.sqlparts import (
-    LATEST_CTE,
+    latest_cte,
     SEGMENT_ROWS_CTE,
     TRAINING_CTE,
     VERSIONS_CTE,
@@ -83,7 +83,7 @@ def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DROP_INCOMPLETE_ROWS_SQL = f"""
-WITH {LATEST_CTE}, wide AS ({_wide_sql('latest')})
+WITH {latest_cte(carried=WIDE_SOURCE_COLUMNS)}, wide AS ({_wide_sql('latest')})
 SELECT * FROM wide WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng)
 """
 
@@ -95,7 +95,7 @@ def flatten_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FLATTEN_LISTINGS_SQL = f"""
-WITH {LATEST_CTE}
+WITH {latest_cte(carried=WIDE_SOURCE_COLUMNS)}
 SELECT list_id, category_id, category_name, price[1] AS price,
   struct_extract(location, 'department_id') AS department_id,
   struct_extract(location, 'department_name') AS department_name,
@@ -122,7 +122,7 @@ def filter_paris_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FILTER_PARIS_RENTALS_SQL = f"""
-WITH {LATEST_CTE}
+WITH {latest_cte(carried=A.TRAINING_SOURCE_COLUMNS)}
 SELECT list_id, category_id, struct_extract(location, 'department_id') AS department_id,
   {first_attr('real_estate_type', 'value_label')} AS real_estate_type
 FROM latest
@@ -138,7 +138,7 @@ def price_per_square(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PRICE_PER_SQUARE_SQL = f"""
-WITH {LATEST_CTE},
+WITH {latest_cte(carried=["price", "attributes"])},
 p AS (SELECT list_id, price[1] AS price, {trunc_int(first_attr('square', 'value'))} AS square FROM latest)
 SELECT list_id, price, square, CASE WHEN square <> 0 THEN price::DOUBLE / square END AS price_per_square
 FROM p
@@ -151,7 +151,7 @@ def fill_training_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FILL_TRAINING_DEFAULTS_SQL = f"""
-WITH {LATEST_CTE}, {SEGMENT_ROWS_CTE}
+WITH {latest_cte(carried=A.TRAINING_SOURCE_COLUMNS)}, {SEGMENT_ROWS_CTE}
 SELECT list_id, department_name, city_label, price, square, price_per_square,
   coalesce(real_estate_type, 'unknown') AS real_estate_type, coalesce(rooms, 1) AS rooms,
   furnished, charges_included

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from immolens import schema as S
 from immolens.operators import history as H
-from immolens.plans.sqlparts import LATEST_CTE, PAYLOAD, RUN_AT, VERSIONS_CTE, flat
+from immolens.plans.sqlparts import LATEST_CTE, PAYLOAD, RUN_AT, VERSIONS_CTE, flat, latest_cte
 from immolens.session import new_output_dir
 from immolens.sources import sinks
 from immolens.sources.tables import read_listing_log, with_run_time
@@ -171,7 +171,7 @@ def listing_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LISTING_LIFETIMES_SQL = f"""
-WITH {LATEST_CTE},
+WITH {latest_cte(carried=["category_id"])},
 d AS (SELECT category_id, (epoch_us(last_seen) - epoch_us(first_seen)) / 86400000000.0 AS days FROM latest)
 SELECT category_id, count(*) AS n_listings, avg(days) AS avg_days, max(days) AS max_days
 FROM d GROUP BY category_id

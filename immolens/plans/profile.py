@@ -8,7 +8,7 @@ from immolens.operators import history as H
 from immolens.operators import profile as P
 from immolens.plans.attributes import training_set
 from immolens.plans.history import consolidated_versions
-from immolens.plans.sqlparts import LATEST_CTE, TRAINING_CTE, VERSIONS_CTE
+from immolens.plans.sqlparts import TRAINING_CTE, VERSIONS_CTE, latest_cte
 from immolens.sources.tables import read_listing_log
 
 
@@ -62,7 +62,7 @@ def attribute_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ATTRIBUTE_COVERAGE_SQL = f"""
-WITH {LATEST_CTE},
+WITH {latest_cte(carried=["attributes"])},
 k AS (SELECT DISTINCT list_id, struct_extract(a, 'key') AS key
       FROM (SELECT list_id, unnest(attributes) AS a FROM latest))
 SELECT key, count(*) AS n_listings, count(*) / (SELECT count(*) FROM latest) AS share

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from immolens import schema as S
+from immolens.operators.attributes import TRAINING_SOURCE_COLUMNS
 
 # The instant of a run stamp in UTC.
 RUN_AT = "timezone('UTC', strptime(part, '%Y-%m-%dT%H:%M:%S.%g%z'))"
@@ -72,13 +73,19 @@ parsed AS (SELECT unnest(json_transform(json, '{_listing_structure()}')), part F
 """
 
 
-def latest_cte(source: str) -> str:
-    """The latest version of each listing of ``source`` (rows with ``part``), with its seen range."""
+def latest_cte(source: str = "listing_log", carried: list[str] | None = None) -> str:
+    """The latest version of each listing of ``source`` (rows with ``part``), with its seen range.
+
+    Within the latest run the greatest ``index_date`` wins, then the greatest
+    carried columns in order (NULL lowest), as in the Spark job.
+    """
+    cols = [c for c in (carried or S.PAYLOAD_COLUMNS) if c != "list_id"]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in cols)
     return f"""
 log_t AS (SELECT *, {RUN_AT} AS run_at FROM {source} WHERE list_id IS NOT NULL),
 ranked AS (
   SELECT *,
-    row_number() OVER (PARTITION BY list_id ORDER BY run_at DESC, index_date DESC NULLS LAST) AS rn,
+    row_number() OVER (PARTITION BY list_id ORDER BY run_at DESC, index_date DESC NULLS LAST, {ties}) AS rn,
     min(run_at) OVER (PARTITION BY list_id) AS first_seen,
     max(run_at) OVER (PARTITION BY list_id) AS last_seen
   FROM log_t),
@@ -87,16 +94,7 @@ latest AS (SELECT * EXCLUDE (rn, part, run_at) FROM ranked WHERE rn = 1)
 
 
 # The latest version of each listing, nested, with its seen range.
-LATEST_CTE = f"""
-log_t AS (SELECT *, {RUN_AT} AS run_at FROM listing_log WHERE list_id IS NOT NULL),
-ranked AS (
-  SELECT *,
-    row_number() OVER (PARTITION BY list_id ORDER BY run_at DESC, index_date DESC NULLS LAST) AS rn,
-    min(run_at) OVER (PARTITION BY list_id) AS first_seen,
-    max(run_at) OVER (PARTITION BY list_id) AS last_seen
-  FROM log_t),
-latest AS (SELECT * EXCLUDE (rn, part, run_at) FROM ranked WHERE rn = 1)
-"""
+LATEST_CTE = latest_cte()
 
 # Consolidated versions: distinct payloads of listings with an id, dated by the listing.
 VERSIONS_CTE = f"""
@@ -128,7 +126,7 @@ seg_rows AS (
 """
 
 TRAINING_CTE = f"""
-{LATEST_CTE},
+{latest_cte(carried=TRAINING_SOURCE_COLUMNS)},
 {SEGMENT_ROWS_CTE},
 training AS (
   SELECT list_id, department_name, city_label, price, square, price_per_square,
