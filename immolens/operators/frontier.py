@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from immolens.operators.extract import explode_page_listings, extract_page_state, page_ads
+from immolens.operators.extract import extract_page_state, page_ads
+from immolens.sources.tables import latest_usable_page
 
 
 def is_json_object(text: Column) -> Column:
@@ -29,23 +30,18 @@ def page_url(seed: Column, page_no: Column) -> Column:
     ).otherwise(F.concat(path, F.lit("?"), page))
 
 
-def seed_page_sizes(seeds: DataFrame, pages: DataFrame) -> DataFrame:
+def seed_page_sizes(seeds: DataFrame, archive: DataFrame) -> DataFrame:
     """Each distinct seed with its first page's total and number of listings shown.
 
-    ``pages`` is one usable page per URL. Only the seed pages are parsed: the
-    join to the (small) seed list runs before any extraction.
+    Only the seed pages are ranked and parsed: the archive is narrowed to the
+    (small) seed list before any shuffle or extraction.
     """
-    seed_pages = pages.join(seeds.select(F.col("url")).distinct(), "url")
+    seed_pages = latest_usable_page(archive, seeds)
     states = extract_page_state(seed_pages.withColumn("http_status", F.lit(200)))
-    sizes = (
-        explode_page_listings(states)
-        .groupBy("url", "fetched_at")
-        .agg(F.count(F.lit(1)).alias("page_size"))
-    )
-    return states.join(sizes, ["url", "fetched_at"], "left").select(
+    return states.select(
         F.col("url").alias("seed_url"),
         "total",
-        F.coalesce("page_size", F.lit(0)).cast("bigint").alias("page_size"),
+        F.coalesce(F.size(page_ads(F.col("state_json"))), F.lit(0)).cast("bigint").alias("page_size"),
         "state_json",
     )
 

@@ -59,6 +59,10 @@ def version_seen_ranges(log: DataFrame) -> DataFrame:
 def consolidate(log: DataFrame, keep: str = "versions") -> DataFrame:
     """Dated listings: every distinct content version, or only the latest one.
 
+    Versions are one aggregate over the whole payload (combined map-side, so
+    repeats of a hot listing shrink before the shuffle), then a window per
+    listing over its few versions.
+
     ``keep="versions"`` gives one row per distinct payload of a non-NULL id, each
     carrying the listing's first and last run (shared by all its versions).
     ``keep="latest"`` gives one row per listing; see :func:`latest_versions`.
@@ -68,9 +72,13 @@ def consolidate(log: DataFrame, keep: str = "versions") -> DataFrame:
     if keep != "versions":
         raise ValueError(f"keep must be 'versions' or 'latest', not {keep!r}")
     w = Window.partitionBy("list_id")
+    versions = (
+        with_run_time(log.filter(F.col("list_id").isNotNull()))
+        .groupBy(*PAYLOAD_COLUMNS)
+        .agg(F.min("run_at").alias("version_first_seen"), F.max("run_at").alias("version_last_seen"))
+    )
     return (
-        version_seen_ranges(log)
-        .withColumn("first_seen", F.min("version_first_seen").over(w))
+        versions.withColumn("first_seen", F.min("version_first_seen").over(w))
         .withColumn("last_seen", F.max("version_last_seen").over(w))
         .select(*PAYLOAD_COLUMNS, "first_seen", "last_seen")
     )

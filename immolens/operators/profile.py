@@ -37,15 +37,21 @@ def repeated_listings(versions: DataFrame, more_than: int = 2) -> DataFrame:
     )
 
 
+def listing_keys(latest: DataFrame) -> DataFrame:
+    """Each listing with the distinct attribute keys it carries (NULL when it has no list)."""
+    return latest.select("list_id", F.array_distinct(F.transform("attributes", lambda a: a["key"])).alias("keys"))
+
+
+def attribute_coverage_of_keys(keys: DataFrame) -> DataFrame:
+    """Share of listings carrying each key, from :func:`listing_keys` rows."""
+    n_total = keys.agg(F.count(F.lit(1))).scalar()
+    per_key = keys.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n_listings"))
+    return per_key.withColumn("share", F.col("n_listings") / n_total)
+
+
 def attribute_coverage(latest: DataFrame) -> DataFrame:
     """Share of listings carrying each attribute key at least once."""
-    n_total = latest.agg(F.count(F.lit(1))).scalar()
-    keys = latest.select(
-        "list_id", F.explode(F.array_distinct(F.transform("attributes", lambda a: a["key"]))).alias("key")
-    )
-    return keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_listings")).withColumn(
-        "share", F.col("n_listings") / n_total
-    )
+    return attribute_coverage_of_keys(listing_keys(latest))
 
 
 def rent_per_square_by_city(training: DataFrame) -> DataFrame:

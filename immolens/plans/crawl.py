@@ -113,7 +113,7 @@ def new_details(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFra
         f"{out}/new_urls"
     )
     new_urls = spark.read.parquet(f"{out}/new_urls")
-    pages = latest_usable_page(archive).join(new_urls, "url")
+    pages = latest_usable_page(archive, new_urls)
     missing = new_urls.join(pages.select("url"), "url", "left_anti").select(
         "url", F.lit("fetch").alias("stage"), F.lit("no usable archived page").alias("error")
     )

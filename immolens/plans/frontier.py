@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from immolens.operators import frontier as FR
 from immolens.plans.pages import STATE_SQL, TOTAL_SQL, USABLE_PAGES_CTE
-from immolens.sources.tables import clean_seeds, latest_usable_page, read_seeds_table, read_table
+from immolens.session import new_output_dir
+from immolens.sources.tables import clean_seeds, read_seeds_table, read_table
 
 
 def read_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,13 +21,22 @@ SELECT u AS url FROM (SELECT regexp_replace(url, '^\s+|\s+$', '', 'g') AS u FROM
 
 
 def seed_sizes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct seeds and the total and page size of each seed's first page, written once.
+
+    The sizes feed the frontier and the error report; writing them keeps the
+    page archive from being scanned again for each use.
+    """
     seeds = read_seeds(spark, tables_dir)
-    pages = latest_usable_page(read_table(spark, tables_dir, "page_archive"))
-    return seeds, FR.seed_page_sizes(seeds, pages)
+    path = new_output_dir(spark, "seed-sizes")
+    FR.seed_page_sizes(seeds, read_table(spark, tables_dir, "page_archive")).write.parquet(path)
+    return seeds, spark.read.parquet(path)
 
 
 def frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FR.expand_pagination(seed_sizes(spark, tables_dir)[1])
+    """The frontier of the saved searches, written once and read back."""
+    path = new_output_dir(spark, "frontier")
+    FR.expand_pagination(seed_sizes(spark, tables_dir)[1]).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def expand_pagination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,5 +90,6 @@ FROM frontier f LEFT JOIN latest l ON f.url = l.url
 def split_page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl pages that cannot be used, with the stage where they failed."""
     seeds, sizes = seed_sizes(spark, tables_dir)
-    resolved = FR.resolve_pages(FR.expand_pagination(sizes), read_table(spark, tables_dir, "page_archive"))
-    return FR.page_errors(seeds, sizes, resolved)
+    path = new_output_dir(spark, "resolved")
+    FR.resolve_pages(FR.expand_pagination(sizes), read_table(spark, tables_dir, "page_archive")).write.parquet(path)
+    return FR.page_errors(seeds, sizes, spark.read.parquet(path))

@@ -9,6 +9,7 @@ from immolens.operators import profile as P
 from immolens.plans.attributes import training_set
 from immolens.plans.history import consolidated_versions
 from immolens.plans.sqlparts import TRAINING_CTE, VERSIONS_CTE, latest_cte
+from immolens.session import new_output_dir
 from immolens.sources.tables import read_listing_log
 
 
@@ -58,7 +59,9 @@ SELECT list_id, count(price) AS n FROM versions GROUP BY list_id HAVING count(pr
 def attribute_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of latest listing versions carrying each attribute key."""
     latest = H.latest_versions(read_listing_log(spark, tables_dir), ["attributes"])
-    return P.attribute_coverage(latest)
+    path = new_output_dir(spark, "latest-keys")
+    P.listing_keys(latest).write.parquet(path)
+    return P.attribute_coverage_of_keys(spark.read.parquet(path))
 
 
 ATTRIBUTE_COVERAGE_SQL = f"""

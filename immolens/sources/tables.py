@@ -71,13 +71,17 @@ def usable_pages(archive: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable_page(archive: DataFrame) -> DataFrame:
+def latest_usable_page(archive: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """One usable page per URL: the most recent successful fetch.
 
-    A URL is fetched a handful of times at most, so the window's groups are
-    small; the usable-page filter runs before the shuffle.
+    With ``urls``, the archive is first narrowed to those URLs by a semi-join,
+    so only the wanted pages are ranked and shuffled. A URL is fetched a
+    handful of times at most, so the window's groups are small, and Spark
+    keeps only each URL's first row map-side before the shuffle.
     """
     good = usable_pages(archive)
+    if urls is not None:
+        good = good.join(urls.select("url").distinct(), "url", "left_semi")
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("html").desc())
     return (
         good.withColumn("_rank", F.row_number().over(w))
