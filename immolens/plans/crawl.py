@@ -17,7 +17,9 @@ from immolens.operators import extract as X
 from immolens.operators import frontier as FR
 from immolens.operators import history as H
 from immolens.plans.frontier import seed_sizes
-from immolens.plans.pages import EXTRACT_LISTING_LINKS_SQL
+from immolens.plans.frontier import RESOLVED_CTE
+from immolens.plans.pages import EXTRACT_LISTING_LINKS_SQL, STATE_SQL
+from immolens.plans.sqlparts import PARSED_CTE, PAYLOAD, RUN_AT, flat
 from immolens.plans.snapshots import parse_raw_listings, stage_log
 from immolens.session import new_output_dir
 from immolens.sources import sinks
@@ -179,3 +181,19 @@ def ingest_snapshot_run(spark: SparkSession, tables_dir: str, part: str = SNAPSH
     sinks.export_json(versions, f"{out}/consolidated")
     written = sinks.read_consolidated_json(spark, f"{out}/consolidated")
     return S.flatten_listing(written, "first_seen", "last_seen")
+
+
+INGEST_SNAPSHOT_RUN_SQL = f"""
+{RESOLVED_CTE},
+good_pages AS (SELECT {STATE_SQL} AS state_json FROM resolved WHERE error IS NULL),
+ads AS (SELECT unnest(json_extract(state_json, '$.adSearch.data.ads[*]'))::VARCHAR AS json
+        FROM good_pages WHERE json_valid(state_json) AND json_type(state_json, '$.adSearch.data.ads') = 'ARRAY'),
+listing_json AS (SELECT '{SNAPSHOT_RUN}' AS part, json FROM ads),
+{PARSED_CTE},
+all_rows AS (SELECT {PAYLOAD}, part FROM listing_log UNION ALL SELECT {PAYLOAD}, part FROM parsed),
+log_t AS (SELECT *, {RUN_AT} AS run_at FROM all_rows WHERE list_id IS NOT NULL),
+ranges AS (SELECT list_id, min(run_at) AS first_seen, max(run_at) AS last_seen FROM log_t GROUP BY list_id),
+dv AS (SELECT DISTINCT {PAYLOAD} FROM log_t),
+versions AS (SELECT dv.*, ranges.first_seen, ranges.last_seen FROM dv JOIN ranges USING (list_id))
+SELECT {flat()}, first_seen, last_seen FROM versions
+"""

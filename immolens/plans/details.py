@@ -57,3 +57,14 @@ FROM url_sightings GROUP BY url
 def latest_detail_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recently recorded detail row of each URL."""
     return D.latest_detail(_read_details(spark, tables_dir))
+
+
+LATEST_DETAIL_PER_URL_SQL = """
+SELECT * FROM detail_records
+QUALIFY row_number() OVER (
+  PARTITION BY url ORDER BY date_record DESC NULLS LAST, category DESC NULLS LAST, title DESC NULLS LAST,
+    type DESC NULLS LAST, date_published DESC NULLS LAST, price DESC NULLS LAST, room_count DESC NULLS LAST,
+    surface DESC NULLS LAST, charges_included DESC NULLS LAST, furnished DESC NULLS LAST,
+    energy_rate DESC NULLS LAST, gez DESC NULLS LAST, region DESC NULLS LAST, department DESC NULLS LAST,
+    city DESC NULLS LAST, zipcode DESC NULLS LAST, lat DESC NULLS LAST, lng DESC NULLS LAST) = 1
+"""

@@ -74,18 +74,22 @@ def resolve_frontier_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.resolve_pages(frontier(spark, tables_dir), read_table(spark, tables_dir, "page_archive"))
 
 
-RESOLVE_FRONTIER_PAGES_SQL = (
+RESOLVED_CTE = (
     FRONTIER_CTE
     + """,
 latest AS (SELECT * FROM page_archive WHERE url IN (SELECT url FROM frontier)
-           QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, http_status, html DESC) = 1)
-SELECT f.seed_url, f.page_no, f.url,
-  CASE WHEN l.http_status = 200 AND length(l.html) > 0 THEN l.html END AS html,
-  CASE WHEN l.url IS NULL THEN 'missing' WHEN l.http_status = 200 AND length(l.html) > 0 THEN NULL ELSE 'http' END AS error
-FROM frontier f LEFT JOIN latest l ON f.url = l.url
+           QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, http_status, html DESC) = 1),
+resolved AS (
+  SELECT f.seed_url, f.page_no, f.url,
+    CASE WHEN l.http_status = 200 AND length(l.html) > 0 THEN l.html END AS html,
+    CASE WHEN l.url IS NULL THEN 'missing' WHEN l.http_status = 200 AND length(l.html) > 0 THEN NULL ELSE 'http' END
+      AS error
+  FROM frontier f LEFT JOIN latest l ON f.url = l.url)
 """
 )
 
+RESOLVE_FRONTIER_PAGES_SQL = RESOLVED_CTE + "SELECT * FROM resolved"
+
 
 def split_page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl pages that cannot be used, with the stage where they failed."""

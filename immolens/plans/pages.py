@@ -138,3 +138,11 @@ def result_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result pages whose visible count disagrees with their embedded total."""
     archive = _archive(spark, tables_dir)
     return X.result_count_mismatches(X.extract_result_count(archive), X.extract_page_state(archive))
+
+
+RESULT_COUNT_MISMATCHES_SQL = f"""
+WITH counts AS ({EXTRACT_RESULT_COUNT_SQL}), states AS ({EXTRACT_PAGE_STATE_SQL})
+SELECT c.url, c.fetched_at, c.total AS visible_total, s.total AS state_total, c.total - s.total AS diff
+FROM counts c JOIN states s ON c.url = s.url AND c.fetched_at = s.fetched_at
+WHERE c.total IS NOT NULL AND s.state_json IS NOT NULL AND c.total <> s.total
+"""
