@@ -179,3 +179,17 @@ def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BUILD_TRAINING_SET_SQL = f"WITH {TRAINING_CTE} SELECT * FROM training"
+
+
+def export_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training set written as CSV with a header (an existing target is refused), read back."""
+    target = new_output_dir(spark, "training-csv")
+    sinks.export_csv(training_set(spark, tables_dir), target, mode="error")
+    return sinks.read_training_csv(spark, target)
+
+
+def read_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training CSV reloaded with price, square and rooms as integers."""
+    target = new_output_dir(spark, "training-csv")
+    sinks.export_csv(training_set(spark, tables_dir), target, mode="error")
+    return sinks.read_training_csv(spark, target)

@@ -92,11 +92,20 @@ def _one_hot_sql(feature: str) -> str:
       FROM cat_index c WHERE c.feature = '{feature}' AND c.label = t.{feature})"""
 
 
-ASSEMBLED_CTE = f"""{CATEGORY_INDEX_CTE},
-assembled AS (
-  SELECT list_id, list_concat({_one_hot_sql('city_label')}, [square::DOUBLE], {_one_hot_sql('real_estate_type')},
+def _assembled(name: str, rows: str) -> str:
+    """Full feature vectors of ``rows`` (rows with a label unseen in training are left out)."""
+    seen = " AND ".join(
+        f"EXISTS (SELECT 1 FROM cat_index c WHERE c.feature = '{f}' AND c.label = t.{f})"
+        for f in ["city_label", "real_estate_type", "furnished", "charges_included"]
+    )
+    return f"""{name} AS (
+  SELECT t.*, list_concat({_one_hot_sql('city_label')}, [square::DOUBLE], {_one_hot_sql('real_estate_type')},
     [rooms::DOUBLE], {_one_hot_sql('furnished')}, {_one_hot_sql('charges_included')}) AS features
-  FROM train_rows t)
+  FROM {rows} t WHERE {seen})"""
+
+
+ASSEMBLED_CTE = f"""{CATEGORY_INDEX_CTE},
+{_assembled("assembled", "train_rows")}
 """
 
 
@@ -138,6 +147,25 @@ def index_feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged[0].unionByName(tagged[1])
 
 
+INDEX_FEATURE_VECTOR_SQL = f"""
+WITH {CATEGORY_INDEX_CTE},
+sided AS (SELECT *, {SPLIT_SIDE_SQL} AS side FROM training),
+{_assembled("asm", "sided")},
+pos AS (SELECT list_id, side, unnest(features) AS x, unnest(range(0, len(features))) AS i FROM asm),
+seen AS (SELECT DISTINCT i, x FROM pos WHERE side = 'train'),
+ranks AS (SELECT i, x, (row_number() OVER (PARTITION BY i ORDER BY x) - 1)::DOUBLE AS r,
+            count(*) OVER (PARTITION BY i) AS nd FROM seen),
+nd AS (SELECT DISTINCT i, nd FROM ranks),
+valued AS (
+  SELECT p.list_id, p.side, p.i,
+    CASE WHEN nd.nd <= {MAX_CATEGORIES} THEN r.r ELSE p.x END AS v,
+    nd.nd <= {MAX_CATEGORIES} AND r.r IS NULL AS unseen
+  FROM pos p JOIN nd USING (i) LEFT JOIN ranks r ON p.i = r.i AND p.x = r.x)
+SELECT list_id, side, list(v ORDER BY i) AS features FROM valued
+GROUP BY list_id, side HAVING NOT bool_or(unseen)
+"""
+
+
 def _fit(spark: SparkSession, tables_dir: str, variant: MP.Variant) -> tuple[DataFrame, DataFrame, PipelineModel]:
     train, test = sides(spark, tables_dir)
     train = train.cache()

@@ -46,7 +46,8 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: b
 
     Values are quoted when needed and quotes are doubled, so text with commas,
     quotes and newlines survives a multi-line read. NULL is written as ``\\N``
-    and the empty string as ``""``, so the two stay distinct.
+    and the empty string as ``""``, so the two stay distinct; leading and
+    trailing spaces are kept.
     """
     out = df.repartition(1) if single_file else df
     (
@@ -54,6 +55,8 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: b
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -66,6 +69,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -29,7 +29,7 @@ def test_details_csv_round_trip_keeps_text_and_empty_strings(spark):
 
 
 def test_training_csv_refuses_an_existing_target(spark):
-    df = spark.createDataFrame([(1, "Paris", TRICKY, 900, 30, 30.0, "Appartement", 1, "Meublé", "Oui")], S.TRAINING_SET)
+    df = spark.createDataFrame([(1, " Paris ", TRICKY, 900, 30, 30.0, "Appartement", 1, "Meublé", "Oui")], S.TRAINING_SET)
     path = new_output_dir(spark, "training-csv")
     sinks.export_csv(df, path, mode="error")
     with pytest.raises(Exception):
