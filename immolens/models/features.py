@@ -34,8 +34,19 @@ def split_side(list_id: str = "list_id"):
     return F.when(hashed < F.lit(SPLIT_TRAIN_BELOW), F.lit("train")).otherwise(F.lit("test"))
 
 
-def split_train_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows; the side depends only on ``list_id``, never on partitioning."""
+def split_train_test(rows: DataFrame, method: str = "hash", seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows.
+
+    ``method="hash"`` (the default) decides by an arithmetic hash of ``list_id``,
+    so the split never depends on partitioning and no id is on both sides.
+    ``method="random"`` is Spark's seeded ``randomSplit`` (70/30) by row, which
+    can change with partitioning and put copies of an id on both sides.
+    """
+    if method == "random":
+        train, test = rows.randomSplit([0.7, 0.3], seed=seed)
+        return train, test
+    if method != "hash":
+        raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
     sided = rows.withColumn("side", split_side())
     return (
         sided.filter(F.col("side") == "train").drop("side"),

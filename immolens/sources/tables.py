@@ -64,6 +64,32 @@ def read_seeds_csv(spark: SparkSession, path: str) -> DataFrame:
     return clean_seeds(raw)
 
 
+def read_html_files(spark: SparkSession, path: str, charset: str = "UTF-8", glob: str = "*.htm*") -> DataFrame:
+    """Saved HTML files as a page table ``(url, fetched_at, http_status, html)``.
+
+    Each file becomes one page: its path is the URL, its modification time the
+    fetch time, and its bytes are decoded with ``charset``. Invalid UTF-8
+    sequences become U+FFFD instead of failing the scan. Files are read by
+    Spark's binary-file source, so a folder of pages is split across tasks.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    if charset.replace("-", "").upper() == "UTF8":
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+    else:
+        text = F.decode(F.col("content"), charset)
+    return files.select(
+        F.col("path").alias("url"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        text.alias("html"),
+    )
+
+
 def usable_pages(archive: DataFrame) -> DataFrame:
     """Archive rows fetched with status 200 and a non-empty body."""
     return archive.filter(

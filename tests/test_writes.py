@@ -87,3 +87,16 @@ def test_store_once_keeps_an_existing_table(spark):
     sinks.store_once(first, name, new_output_dir(spark, name))
     kept = sinks.store_once(spark.createDataFrame([(2, "b")], "id long, v string"), name, new_output_dir(spark, name))
     assert [tuple(r) for r in kept.collect()] == [(1, "a")]
+
+
+def test_saved_html_files_become_pages(spark, tmp_path):
+    # Two saved pages made up for the test, one in Latin-1.
+    (tmp_path / "a.html").write_text('<h1 class="_1KQme">Maison à vendre</h1>', encoding="utf-8")
+    (tmp_path / "b.html").write_bytes("<h1 class=\"_1KQme\">Château</h1>".encode("latin-1"))
+    from immolens.sources.tables import read_html_files
+
+    utf8 = {r.url.rsplit("/", 1)[-1]: r.html for r in read_html_files(spark, str(tmp_path)).collect()}
+    assert utf8["a.html"] == '<h1 class="_1KQme">Maison à vendre</h1>'
+    assert utf8["b.html"] == '<h1 class="_1KQme">Ch\ufffdteau</h1>'
+    latin = read_html_files(spark, str(tmp_path), charset="ISO-8859-1", glob="b.html").first()
+    assert latin.html == '<h1 class="_1KQme">Château</h1>' and latin.http_status == 200
