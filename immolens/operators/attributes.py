@@ -92,11 +92,14 @@ def filter_segment(listings: DataFrame, **segment) -> DataFrame:
     return listings.filter(segment_condition(**segment))
 
 
-def price_per_square(listings: DataFrame) -> DataFrame:
-    """Price, truncated area and their ratio (NULL when either is NULL or the area is 0)."""
+def price_per_square(listings: DataFrame, *keep) -> DataFrame:
+    """Price, truncated area and their ratio (NULL when either is NULL or the area is 0).
+
+    ``keep`` are further columns or expressions carried after ``list_id``.
+    """
     square = truncated_int(first_attribute("square")["value"])
     return listings.select(
-        "list_id", first_price().alias("price"), square.alias("square")
+        "list_id", *keep, first_price().alias("price"), square.alias("square")
     ).withColumn(
         "price_per_square",
         F.when(F.col("square") != 0, F.col("price").cast("double") / F.col("square")),

@@ -77,3 +77,29 @@ def approx_distinct_cities(latest: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).alias("n_listings"),
         F.approx_count_distinct("location.city_label", rsd).cast("double").alias("approx_cities"),
     )
+
+
+def owner_activity(latest: DataFrame) -> DataFrame:
+    """Per owner store (NULL for private owners): current listings, rentals and share of all listings.
+
+    One agency can own a large share of listings; the aggregate combines
+    partial counts map-side, so its store never lands whole on one task.
+    """
+    n_total = latest.agg(F.count(F.lit(1))).scalar()
+    per_store = latest.groupBy(
+        F.col("owner.store_id").alias("store_id"), F.col("owner.type").alias("owner_type")
+    ).agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count(F.when(F.col("category_id") == "10", 1)).alias("n_rentals"),
+    )
+    return per_store.withColumn("share", F.col("n_listings") / n_total)
+
+
+def rent_per_square_by_department(rows: DataFrame) -> DataFrame:
+    """Count, mean, min and max rent per m² per department of segment rows."""
+    return rows.groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("price_per_square").alias("avg_price_per_square"),
+        F.min("price_per_square").alias("min_price_per_square"),
+        F.max("price_per_square").alias("max_price_per_square"),
+    )

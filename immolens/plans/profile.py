@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from immolens.functions import first_attribute
 from immolens.operators import history as H
 from immolens.operators import profile as P
-from immolens.plans.attributes import training_set
+from immolens.operators import attributes as A
+from immolens.plans.attributes import latest_for_training, training_set
 from immolens.plans.history import consolidated_versions
-from immolens.plans.sqlparts import TRAINING_CTE, VERSIONS_CTE, latest_cte
+from immolens.plans.sqlparts import TRAINING_CTE, VERSIONS_CTE, first_attr, latest_cte, trunc_int
 from immolens.session import new_output_dir
 from immolens.sources.tables import read_listing_log
 
@@ -95,3 +98,48 @@ def approx_distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct city labels per department among latest listing versions."""
     latest = H.latest_versions(read_listing_log(spark, tables_dir), ["location"])
     return P.approx_distinct_cities(latest)
+
+
+def owner_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings, rentals and share of all listings per owner store."""
+    latest = H.latest_versions(read_listing_log(spark, tables_dir), ["category_id", "owner"])
+    path = new_output_dir(spark, "latest-owners")
+    latest.select("list_id", "category_id", "owner").write.parquet(path)
+    return P.owner_activity(spark.read.parquet(path))
+
+
+OWNER_ACTIVITY_SQL = f"""
+WITH {latest_cte(carried=["category_id", "owner"])}
+SELECT struct_extract(owner, 'store_id') AS store_id, struct_extract(owner, 'type') AS owner_type,
+  count(*) AS n_listings, count(*) FILTER (WHERE category_id = '10') AS n_rentals,
+  count(*) / (SELECT count(*) FROM latest) AS share
+FROM latest GROUP BY ALL
+"""
+
+
+def rent_per_square_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rent per m² of house and flat rentals in every department, from the latest versions.
+
+    The training segment's rules (rentals, house or flat, first price over
+    truncated first area, rows with a usable ratio) over all departments.
+    """
+    latest = latest_for_training(spark, tables_dir)
+    rentals = latest.filter(
+        (F.col("category_id") == A.RENTALS_CATEGORY)
+        & first_attribute("real_estate_type")["value_label"].isin(*A.HOUSE_OR_FLAT)
+    )
+    rows = A.price_per_square(rentals, F.col("location.department_id").alias("department_id"))
+    return P.rent_per_square_by_department(rows.filter(F.col("price_per_square").isNotNull()))
+
+
+RENT_PER_SQUARE_BY_DEPARTMENT_SQL = f"""
+WITH {latest_cte(carried=A.TRAINING_SOURCE_COLUMNS)},
+r AS (SELECT struct_extract(location, 'department_id') AS department_id, price[1] AS price,
+        {trunc_int(first_attr('square', 'value'))} AS square
+      FROM latest
+      WHERE category_id = '10' AND {first_attr('real_estate_type', 'value_label')} IN ('Maison', 'Appartement')),
+p AS (SELECT department_id, price::DOUBLE / square AS pps FROM r WHERE square <> 0 AND price IS NOT NULL)
+SELECT department_id, count(*) AS n, avg(pps) AS avg_price_per_square, min(pps) AS min_price_per_square,
+  max(pps) AS max_price_per_square
+FROM p GROUP BY department_id
+"""
