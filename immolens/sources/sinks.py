@@ -18,6 +18,9 @@ from immolens.functions import run_id
 # Partition column of run-partitioned tables: the run's epoch milliseconds.
 RUN_PARTITION = "run_id"
 
+# Partition column of the crawler's append-only tables: one folder per write batch.
+BATCH = "batch"
+
 # How NULL is written in CSV exports, distinct from the empty string.
 CSV_NULL = "\\N"
 
@@ -162,10 +165,6 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, reset: bo
     return read_batches(spark, path, schema)
 
 
-# Partition column of the crawler's append-only tables: one folder per write batch.
-BATCH = "batch"
-
-
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:
     """Write ``rows`` as batch ``batch`` of an append-only table, replacing only that batch.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from immolens.functions import run_time
-from immolens.sources.sinks import read_snapshots, snapshot_file_schema
+from immolens.sources.sinks import snapshot_file_schema
 
 BATCH_COLUMN = "batch_id"
 
@@ -66,6 +66,3 @@ def read_seen_range(spark: SparkSession, table_path: str) -> DataFrame:
     return updates.groupBy("list_id").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
-
-
-__all__ = ["start_seen_range", "read_seen_range", "read_snapshots"]

@@ -54,3 +54,28 @@ def test_empty_training_side_is_an_error(spark):
         assert "no training rows" in str(exc)
     else:
         raise AssertionError("fitting on no rows must fail")
+
+
+def _rows(spark, rows):
+    # Training rows made up for the test.
+    return spark.createDataFrame(rows, "list_id long, city_label string, square int, real_estate_type string, "
+                                       "rooms int, furnished string, charges_included string, price long")
+
+
+def test_a_single_level_column_is_left_out(spark):
+    rows = _rows(spark, [(i, f"Zone {i % 3}", 20 + i, "Appartement", 1 + i % 2, "Meublé", "Oui", 500 + 10 * i)
+                         for i in range(30)])
+    assert MF.usable_categoricals(rows, MF.FULL_FEATURES) == ["city_label", "square", "rooms"]
+    model = MP.fit_price_model(rows, MP.FULL_LINEAR)
+    assert MP.score(model, rows).count() == 30
+
+
+def test_vector_indexing_skips_unseen_values_only_when_asked(spark):
+    train = _rows(spark, [(i, f"Zone {i % 2}", 20 + i % 5, "Appartement" if i % 3 else "Maison", 1, "Meublé",
+                           "Oui" if i % 2 else "Non", 400 + 30 * (i % 5)) for i in range(40)])
+    test = _rows(spark, [(100, "Zone 0", 21, "Maison", 1, "Meublé", "Oui", 430),
+                         (101, "Zone 1", 99, "Maison", 1, "Meublé", "Oui", 900)])
+    plain = MP.fit_price_model(train, MP.REDUCED_LINEAR)
+    indexed = MP.fit_price_model(train, MP.REDUCED_LINEAR, index_vector=1500)
+    assert sorted(r.list_id for r in MP.score(plain, test).collect()) == [100, 101]
+    assert [r.list_id for r in MP.score(indexed, test).collect()] == [100]
