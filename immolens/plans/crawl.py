@@ -1,9 +1,14 @@
 """End-to-end crawl jobs and the detail crawler's table writers.
 
-``ingest_snapshot_run`` takes one crawl from saved searches to the consolidated
-log; ``ingest_new_details`` logs every linked detail URL and parses only the
-detail pages not stored before. Pages come from the page archive (a table of
-fetched pages); failures become error rows and never stop a run.
+A snapshot run goes from saved searches to result pages to listings, appends
+them to the run-partitioned snapshot log and consolidates the log. A detail
+run logs every linked detail URL and parses only the detail pages not stored
+before. Pages come from the page archive (a table of fetched pages); failures
+become error rows and never stop a run.
+
+The log, the sightings table and the details table are given by location and
+appended to in place: a run writes only its own rows, in its own partition,
+so repeating a run replaces them and never rewrites the rest of the table.
 """
 
 from __future__ import annotations
@@ -18,18 +23,11 @@ from immolens.operators import extract as X
 from immolens.operators import frontier as FR
 from immolens.operators import history as H
 from immolens.plans.frontier import seed_sizes
-from immolens.plans.frontier import RESOLVED_CTE
-from immolens.plans.pages import EXTRACT_LISTING_LINKS_SQL, STATE_SQL
-from immolens.plans.sqlparts import PARSED_CTE, PAYLOAD, RUN_AT, flat
-from immolens.plans.snapshots import parse_raw_listings, stage_log
+from immolens.plans.snapshots import parse_raw_listings
 from immolens.session import new_output_dir
 from immolens.sources import sinks
 from immolens.sources.tables import latest_usable_page, read_table
 
-# Run stamp and date of the crawl that the registered crawl jobs replay.
-SNAPSHOT_RUN = "2018-11-10T07:11:30.025+0100"
-DETAIL_RUN_DATE = "2018-11-10"
-
 
 def ensure_detail_tables(spark: SparkSession, tables_dir: str, reset: bool = False) -> DataFrame:
     """Make sure the sightings and details tables exist; report their row counts.
@@ -56,25 +54,10 @@ UNION ALL SELECT 'detail_records', count(*) FROM detail_records
 """
 
 
-def _stage_table(spark: SparkSession, tables_dir: str, name: str, path: str) -> None:
-    """Copy a given append-only table into a batch-partitioned table at ``path``."""
-    sinks.write_batch(read_table(spark, tables_dir, name), path, "initial")
-
-
-def append_url_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sightings table after recording every linked detail URL of the run once."""
-    out = new_output_dir(spark, "sightings")
-    _stage_table(spark, tables_dir, "url_sightings", out)
-    links = X.extract_links(read_table(spark, tables_dir, "page_archive"))
-    sinks.append_sightings(links.select(F.col("link").alias("url")), out, DETAIL_RUN_DATE)
-    return sinks.read_batches(spark, out, S.URL_SIGHTINGS)
-
-
-APPEND_URL_SIGHTINGS_SQL = f"""
-SELECT url, date_last_seen FROM url_sightings
-UNION ALL
-SELECT DISTINCT link, DATE '2018-11-10' FROM ({EXTRACT_LISTING_LINKS_SQL})
-"""
+def record_sightings(archive: DataFrame, sightings_path: str, run_date: str) -> None:
+    """Append one ``(url, run date)`` per distinct detail link of the run's result pages."""
+    links = X.extract_links(archive)
+    sinks.append_sightings(links.select(F.col("link").alias("url")), sightings_path, run_date)
 
 
 def parse_detail_pages(pages: DataFrame) -> DataFrame:
@@ -104,17 +87,13 @@ def parse_detail_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def new_details(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+def new_details(spark: SparkSession, archive: DataFrame, details: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Typed details of linked URLs without a stored record, and error rows for the rest.
 
     The new URLs are written before anything is appended, so later appends to
     the details table cannot change which URLs count as new.
     """
-    archive = read_table(spark, tables_dir, "page_archive")
-    links = X.extract_links(archive)
-    D.unseen_urls(links, read_table(spark, tables_dir, "detail_records")).write.mode("overwrite").parquet(
-        f"{out}/new_urls"
-    )
+    D.unseen_urls(X.extract_links(archive), details).write.mode("overwrite").parquet(f"{out}/new_urls")
     new_urls = spark.read.parquet(f"{out}/new_urls")
     pages = latest_usable_page(archive, new_urls)
     missing = new_urls.join(pages.select("url"), "url", "left_anti").select(
@@ -123,32 +102,37 @@ def new_details(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFra
     return parse_detail_pages(pages), missing
 
 
-def ingest_new_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log the run's linked detail URLs, parse only new detail pages, append and export them."""
+def append_new_details(spark: SparkSession, archive: DataFrame, details_path: str, run_date: str) -> DataFrame:
+    """Append the run's new details, as text, to the details table at ``details_path``; return the table."""
+    out = new_output_dir(spark, "detail-append")
+    details, missing = new_details(spark, archive, sinks.read_batches(spark, details_path, S.DETAIL_RECORDS), out)
+    details.write.mode("overwrite").parquet(f"{out}/details")
+    missing.write.mode("overwrite").parquet(f"{out}/errors")
+    sinks.append_details(D.details_as_text(spark.read.parquet(f"{out}/details")), details_path, run_date)
+    return sinks.read_batches(spark, details_path, S.DETAIL_RECORDS)
+
+
+def ingest_details_run(
+    spark: SparkSession, archive: DataFrame, sightings_path: str, details_path: str, run_date: str
+) -> DataFrame:
+    """One detail run: log sightings, parse new detail pages, append them, export the table as CSV.
+
+    Returns the typed new details; error rows and the CSV export are written
+    beside them in the run's output folder.
+    """
     out = new_output_dir(spark, "detail-run")
-    details, missing = new_details(spark, tables_dir, out)
+    known = sinks.read_batches(spark, details_path, S.DETAIL_RECORDS)
+    details, missing = new_details(spark, archive, known, out)
     details.write.mode("overwrite").parquet(f"{out}/details")
     parsed = spark.read.parquet(f"{out}/details")
     missing.write.mode("overwrite").parquet(f"{out}/errors")
-    links = X.extract_links(read_table(spark, tables_dir, "page_archive"))
-    _stage_table(spark, tables_dir, "url_sightings", f"{out}/url_sightings")
-    sinks.append_sightings(links.select(F.col("link").alias("url")), f"{out}/url_sightings", DETAIL_RUN_DATE)
-    _stage_table(spark, tables_dir, "detail_records", f"{out}/detail_records")
-    sinks.append_details(D.details_as_text(parsed), f"{out}/detail_records", DETAIL_RUN_DATE)
-    table = sinks.read_batches(spark, f"{out}/detail_records", S.DETAIL_RECORDS)
+    record_sightings(archive, sightings_path, run_date)
+    sinks.append_details(D.details_as_text(parsed), details_path, run_date)
+    table = sinks.read_batches(spark, details_path, S.DETAIL_RECORDS)
     sinks.export_csv(table, f"{out}/details_csv", mode="overwrite")
     return parsed
 
 
-def append_detail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The details table after appending the run's new details as text."""
-    out = new_output_dir(spark, "detail-append")
-    details, _ = new_details(spark, tables_dir, out)
-    _stage_table(spark, tables_dir, "detail_records", f"{out}/detail_records")
-    sinks.append_details(D.details_as_text(details), f"{out}/detail_records", DETAIL_RUN_DATE)
-    return sinks.read_batches(spark, f"{out}/detail_records", S.DETAIL_RECORDS)
-
-
 def export_details_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole details table exported as CSV with a header and read back."""
     target = new_output_dir(spark, "details-csv")
@@ -159,42 +143,24 @@ def export_details_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXPORT_DETAILS_CSV_SQL = "SELECT * FROM detail_records"
 
 
-def ingest_snapshot_run(spark: SparkSession, tables_dir: str, part: str = SNAPSHOT_RUN) -> DataFrame:
-    """One crawl end to end: seeds, frontier, pages, listings, log append, consolidation.
+def snapshot_run(spark: SparkSession, tables_dir: str, log_path: str, part: str) -> DataFrame:
+    """One crawl end to end, appended to the log at ``log_path``; returns the consolidated versions.
 
-    Page failures and bad listing texts are written beside the run's output and
-    never stop it. The whole log (staged copy plus the new run) is then
-    consolidated and exported as JSON lines.
+    Seeds and pages come from ``tables_dir``. Page failures and bad listing
+    texts are written to the run's output folder and never stop it. The run's
+    listings are appended to the log in their own run partition; the whole log
+    is then consolidated and exported as JSON lines.
     """
     out = new_output_dir(spark, "snapshot-run")
     archive = read_table(spark, tables_dir, "page_archive")
     seeds, sizes = seed_sizes(spark, tables_dir)
-    resolved = FR.resolve_pages(FR.expand_pagination(sizes), archive)
-    resolved.write.mode("overwrite").parquet(f"{out}/resolved")
+    FR.resolve_pages(FR.expand_pagination(sizes), archive).write.mode("overwrite").parquet(f"{out}/resolved")
     resolved = spark.read.parquet(f"{out}/resolved")
     FR.page_errors(seeds, sizes, resolved).write.mode("overwrite").parquet(f"{out}/errors")
     ads = FR.good_pages(resolved).select(F.explode(X.page_ads(F.col("state_json"))).alias("json"))
-    good, _ = parse_raw_listings(spark, ads.withColumn("part", F.lit(part)), out)
-    log_path = f"{out}/log"
-    stage_log(spark, tables_dir, log_path)
+    good, bad = parse_raw_listings(spark, ads.withColumn("part", F.lit(part)), out)
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     sinks.append_snapshot(good, log_path)
     versions = H.consolidate(sinks.read_snapshots(spark, log_path), keep="versions")
     sinks.export_json(versions, f"{out}/consolidated")
-    written = sinks.read_consolidated_json(spark, f"{out}/consolidated")
-    return S.flatten_listing(written, "first_seen", "last_seen")
-
-
-INGEST_SNAPSHOT_RUN_SQL = f"""
-{RESOLVED_CTE},
-good_pages AS (SELECT {STATE_SQL} AS state_json FROM resolved WHERE error IS NULL),
-ads AS (SELECT unnest(json_extract(state_json, '$.adSearch.data.ads[*]'))::VARCHAR AS json
-        FROM good_pages WHERE json_valid(state_json) AND json_type(state_json, '$.adSearch.data.ads') = 'ARRAY'),
-listing_json AS (SELECT '{SNAPSHOT_RUN}' AS part, json FROM ads),
-{PARSED_CTE},
-all_rows AS (SELECT {PAYLOAD}, part FROM listing_log UNION ALL SELECT {PAYLOAD}, part FROM parsed),
-log_t AS (SELECT *, {RUN_AT} AS run_at FROM all_rows WHERE list_id IS NOT NULL),
-ranges AS (SELECT list_id, min(run_at) AS first_seen, max(run_at) AS last_seen FROM log_t GROUP BY list_id),
-dv AS (SELECT DISTINCT {PAYLOAD} FROM log_t),
-versions AS (SELECT dv.*, ranges.first_seen, ranges.last_seen FROM dv JOIN ranges USING (list_id))
-SELECT {flat()}, first_seen, last_seen FROM versions
-"""
+    return sinks.read_consolidated_json(spark, f"{out}/consolidated")

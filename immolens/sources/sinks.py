@@ -150,6 +150,20 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The greatest ``N`` among ``v=N`` folders directly under ``path``; None when there is none."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    versions = [
+        int(name[2:])
+        for name in (status.getPath().getName() for status in fs.listStatus(jvm_path))
+        if name.startswith("v=") and name[2:].isdigit()
+    ]
+    return max(versions) if versions else None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     return _table_exists(spark, path)
 
