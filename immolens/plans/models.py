@@ -234,12 +234,12 @@ def refit_and_save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved rent model applied to every current Paris house or flat rental, priced or not."""
+    """The rent model, refitted on these tables and saved, applied to every current Paris house or flat rental.
+
+    Segment rows keep a NULL price (they are scored, not trained on); rows with
+    a NULL feature or a label unseen when fitting are skipped.
+    """
     rows = A.fill_defaults(A.segment_rows(latest_for_training(spark, tables_dir)))
     complete = rows.na.drop(subset=MF.FULL_FEATURES)
-    path = model_path(spark)
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
-        _, model = refit_and_save(spark, staged_training_set(spark, tables_dir))
+    _, model = refit_and_save(spark, staged_training_set(spark, tables_dir))
     return model.transform(complete).select("list_id", "price", "prediction")

@@ -51,8 +51,14 @@ def start_snapshot_append(
     quarantine_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    staging_path: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream over a folder of raw ``(part, json)`` Parquet files; runs until caught up."""
+    """Start the stream over a folder of raw ``(part, json)`` Parquet files; runs until caught up.
+
+    Each batch's parse is staged under ``staging_path`` (default: a sibling of
+    the checkpoint folder), one folder per batch id.
+    """
+    staging = staging_path or f"{checkpoint.rstrip('/')}-parsed"
     stream = (
         spark.readStream.schema(S.LISTING_JSON)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -60,7 +66,7 @@ def start_snapshot_append(
     )
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_append_batch(log_path, quarantine_path, f"{checkpoint}/parsed"))
+        .foreachBatch(_append_batch(log_path, quarantine_path, staging))
         .trigger(availableNow=True)
         .start()
     )
