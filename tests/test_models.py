@@ -40,7 +40,7 @@ def test_reloaded_model_predicts_the_same(spark):
 def test_unseen_labels_are_skipped_and_counted(spark):
     rows = attributes.training_set(spark, tables_dir("sf0.01"))
     train, test = MF.split_train_test(rows)
-    test = test.withColumn("city_label", F.when(F.col("list_id") % 2 == 0, F.lit("Nowhere 00000")).otherwise(F.col("city_label")))
+    test = test.withColumn("city_label", F.when(F.col("square") > 40, F.lit("Nowhere 00000")).otherwise(F.col("city_label")))
     model = MP.fit_price_model(train, MP.FULL_LINEAR)
     report = MP.rmse_report(MP.score(model, test), test).first()
     assert report.n_scored < report.n_test
