@@ -208,11 +208,16 @@ def refit_and_save(spark: SparkSession, rows: DataFrame) -> tuple[PipelineModel,
 
 
 def train_price_model_full_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Evaluate the full linear rent model on held-out rows, then refit on all rows and save it."""
-    report = _train_and_evaluate(spark, tables_dir, MP.FULL_LINEAR)
-    report = report.cache()
+    """Evaluate the full linear rent model on held-out rows, then refit on all rows and save it.
+
+    The training set is written once and serves both the evaluation and the refit.
+    """
+    rows = staged_training_set(spark, tables_dir).cache()
+    train, test = MF.split_train_test(rows)
+    model = MP.fit_price_model(train, MP.FULL_LINEAR)
+    report = MP.evaluate(train, test, MP.score(model, test)).cache()
     report.count()
-    refit_and_save(spark, staged_training_set(spark, tables_dir))
+    refit_and_save(spark, rows)
     return report
 
 
