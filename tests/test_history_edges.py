@@ -92,3 +92,14 @@ def test_attribute_order_makes_another_version(spark):
     a = [attr("rooms", "2"), attr("square", "40")]
     log = log_frame(spark, [listing(5, RUN1, attributes=a), listing(5, RUN2, attributes=a[::-1])])
     assert H.distinct_versions(log).count() == 2
+
+
+def test_unparsable_stamps_give_null_run_times_and_a_warning(spark, tmp_path, caplog):
+    from immolens.plans.history import read_snapshot_log
+
+    rows = [listing(1, RUN1), listing(2, "2018-09-04 08:00")]
+    log_frame(spark, rows).write.parquet(str(tmp_path / "listing_log.parquet"))
+    with caplog.at_level("WARNING", logger="immolens.plans.history"):
+        got = {r.list_id: r.run_at for r in read_snapshot_log(spark, str(tmp_path)).collect()}
+    assert got == {1: dt.datetime(2018, 9, 1, 6, 0), 2: None}
+    assert "1 rows whose run stamp does not parse" in caplog.text
