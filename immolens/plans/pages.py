@@ -19,7 +19,7 @@ def read_page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Successful fetches with a body.
 USABLE_PAGES_CTE = """
-usable AS (SELECT url, fetched_at, html FROM page_archive
+usable AS (SELECT url, timezone('UTC', fetched_at) AS fetched_at, html FROM page_archive
            WHERE http_status = 200 AND html IS NOT NULL AND length(html) > 0)
 """
 
