@@ -56,3 +56,40 @@ def test_detail_fields_match_a_regex_reading(spark, folder):
         candidates = [brute_force(h) for h in pages[(row.url, row.fetched_at)]]
         actual = {k: row[k] for k in candidates[0]}
         assert actual in candidates, row.url
+
+
+def _whole(text, chars):
+    if text is None:
+        return None
+    cleaned = re.sub(chars, "", text)
+    return int(cleaned) if re.fullmatch(r"[0-9]+", cleaned) else None
+
+
+def typed_by_hand(fields: dict) -> tuple:
+    import datetime as dt
+
+    price = _whole(fields["price_text"], "[ \u00a0\u202f\u20ac]")
+    rooms = _whole(fields["rooms"], "[ \u00a0\u202f]")
+    date = None
+    found = re.findall(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", fields["date_text"] or "")
+    if found:
+        d, m, y = (int(x) for x in found[-1].split("/"))
+        try:
+            date = dt.date(y, m, d)
+        except ValueError:
+            date = None
+    surface = None
+    if fields["square"] is not None:
+        s = re.sub("[ \u00a0\u202f]|m\u00b2", "", fields["square"]).replace(",", ".")
+        surface = float(s) if re.fullmatch(r"[0-9]+(\.[0-9]+)?", s) else None
+    return price, date, rooms, surface
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_detail_values_match_a_hand_conversion(spark, folder):
+    archive = read_table(spark, tables_dir(folder), "page_archive")
+    fields = X.extract_detail_fields(archive).collect()
+    typed = X.normalize_details(X.extract_detail_fields(archive)).collect()
+    expected = sorted((r.url, r.fetched_at, *typed_by_hand(r.asDict())) for r in fields)
+    got = sorted((r.url, r.fetched_at, r.price, r.date_published, r.room_count, r.surface) for r in typed)
+    assert got == expected
