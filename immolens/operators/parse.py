@@ -2,13 +2,20 @@
 
 A text is bad when it is NULL, is not one JSON object, or has a field whose
 JSON type does not fit the schema (``list_id`` as a string, a number for the
-``price`` array, ...). Unknown keys are ignored and missing keys give NULL.
-Parsing is one ``from_json`` in permissive mode with a corrupt-record column,
-so it runs inside whole-stage code generation with no Python.
+``price`` array, a number or object where text is expected, ...). Unknown keys
+are ignored and missing keys give NULL.
+
+Typed fields are checked by ``from_json`` in permissive mode with a
+corrupt-record column. Spark's parser accepts any JSON value for a text field
+(it keeps the value's JSON text), so text fields get a second check: the text
+is also parsed with every text field typed as a variant, whose JSON type must
+be a string or null. Both parses are built-in expressions; no Python runs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +27,49 @@ _PARSE_SCHEMA = T.StructType(S.LISTING.fields + [T.StructField(CORRUPT, T.String
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def _as_variant_text(dt: T.DataType) -> T.DataType:
+    """``dt`` with every text leaf typed as a variant."""
+    if isinstance(dt, T.StringType):
+        return T.VariantType()
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_variant_text(f.dataType)) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_as_variant_text(dt.elementType))
+    return dt
+
+
+def _has_text(dt: T.DataType) -> bool:
+    if isinstance(dt, T.StringType):
+        return True
+    if isinstance(dt, T.StructType):
+        return any(_has_text(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _has_text(dt.elementType)
+    return False
+
+
+_TEXT_PROBE_SCHEMA = _as_variant_text(S.LISTING)
+
+
+def _text_fields_ok(value: Column, dt: T.DataType) -> Column:
+    """True when every text leaf under ``value`` holds a JSON string or null."""
+    if isinstance(dt, T.StringType):
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+    if isinstance(dt, T.StructType):
+        checks = [_text_fields_ok(value[f.name], f.dataType) for f in dt.fields if _has_text(f.dataType)]
+        return F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(True))
+    if isinstance(dt, T.ArrayType):
+        element = dt.elementType
+        return F.coalesce(F.forall(value, lambda x: _text_fields_ok(x, element)), F.lit(True))
+    return F.lit(True)
+
+
+def text_fields_are_strings(text: Column) -> Column:
+    """True when no text field of the listing holds a number, boolean, object or array."""
+    probe = F.from_json(text, _TEXT_PROBE_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.coalesce(_text_fields_ok(probe, S.LISTING), F.lit(True))
+
+
 def parse_listing(text: Column) -> Column:
     """The listing struct of a JSON text, with the corrupt-record field set for bad texts."""
     return F.from_json(text, _PARSE_SCHEMA, _OPTIONS)
@@ -28,7 +78,12 @@ def parse_listing(text: Column) -> Column:
 def is_bad_text(text: Column, parsed: Column) -> Column:
     starts_object = F.regexp_replace(text, r"^\s+", "").startswith("{")
     return F.coalesce(
-        text.isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull() | ~starts_object, F.lit(True)
+        text.isNull()
+        | parsed.isNull()
+        | parsed[CORRUPT].isNotNull()
+        | ~starts_object
+        | ~text_fields_are_strings(text),
+        F.lit(True),
     )
 
 

@@ -49,12 +49,17 @@ def test_bad_texts_are_quarantined_and_nothing_is_lost(spark):
         "[1, 2]",
         '{"list_id": 4, "has_phone": "yes"}',
         '{"list_id": 5, "subject": "caf\\u00e9"}',
+        '{"list_id": 6, "subject": 5}',
+        '{"list_id": 7, "location": {"city": {"name": "Tours"}}}',
+        '{"list_id": 8, "images": {"urls": ["a", 1]}}',
+        '{"list_id": 9, "attributes": [{"key": "rooms", "value": 3}]}',
+        '{"list_id": 10, "subject": null, "attributes": [{"key": "rooms", "value": "3"}], "location": null}',
     ]
     raw = spark.createDataFrame([("2018-11-03T07:02:41.118+0100", t) for t in texts], "part string, json string")
     parsed = PJ.parse_listing_texts(raw)
     good = PJ.good_rows(parsed).collect()
     bad = PJ.quarantined_rows(parsed).collect()
-    assert sorted(r.list_id for r in good) == [1, 5]
+    assert sorted(r.list_id for r in good) == [1, 5, 10]
     assert len(good) + len(bad) == len(texts)
-    assert {r.json for r in bad} == set(texts) - {texts[0], texts[7]}
+    assert {r.json for r in bad} == set(texts) - {texts[0], texts[7], texts[12]}
     assert [r.subject for r in good if r.list_id == 5] == ["café"]
