@@ -18,7 +18,7 @@ import numpy as np
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-REMEMBERED_UNITS = 300_000
+REMEMBERED_UNITS = 200_000
 SHORT_UNIT = 64
 NEVER = float("-inf")
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.llm.documents import read_table, whole_text
 from immolens.llm.pieces import load
 
-ENCODED = "struct<ids: binary, starts: binary>"
+# Rows encoded before their tokens leave the Python worker, which bounds its memory.
+ROWS_AT_ONCE = 200
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -21,23 +24,36 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_text(text: Column, model: bytes) -> Column:
-    """Token ids with begin and end, and the UTF-8 byte of the text at which each one starts.
+def encode_documents(
+    documents: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``doc_id``, ``ids``, ``starts`` and ``decoded`` of every document.
 
-    Both are packed as little-endian unsigned 32-bit integers, as training reads
-    them. A token's span ends where the next one starts. NULL counts as the empty
-    text, which has the begin and end ids alone.
+    ``ids`` are the token ids with begin and end, ``starts`` the UTF-8 byte of the
+    text at which each one's span starts; it ends where the next one starts. Both
+    are packed as little-endian unsigned 32-bit integers, as training reads them.
+    ``decoded`` is what the ids say, to be held against the text.
+
+    - A NULL text counts as the empty text, which has the begin and end ids alone.
+    - Ids may be NULL or repeat; other columns are not read.
     """
 
-    @F.pandas_udf(ENCODED)
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
-        encoded = [pieces.encode(text) for text in texts]
-        return pd.DataFrame(
-            {"ids": [ids.tobytes() for ids, _ in encoded], "starts": [starts.tobytes() for _, starts in encoded]}
-        )
-
-    return encode(whole_text(text))
+        for batch in batches:
+            for rows in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
+                encoded = [pieces.encode(text) for text in rows.column("text").to_pylist()]
+                columns = {
+                    "doc_id": rows.column("doc_id"),
+                    "ids": pa.array([ids.tobytes() for ids, _ in encoded], pa.binary()),
+                    "starts": pa.array([starts.tobytes() for _, starts in encoded], pa.binary()),
+                    "decoded": pa.array([pieces.decode(ids) for ids, _ in encoded], pa.string()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    texts = documents.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(encode, f"doc_id {kind}, ids binary, starts binary, decoded string")
 
 
 def decode_ids(ids: Column, model: bytes) -> Column:
@@ -51,19 +67,11 @@ def decode_ids(ids: Column, model: bytes) -> Column:
     return decode(ids)
 
 
-def encode_documents(documents: DataFrame, model: bytes, text_column: str = "text") -> DataFrame:
-    """The documents with ``tokens``: packed ``ids`` and ``starts``. A column of that name is replaced."""
-    return documents.withColumn("tokens", encode_text(F.col(text_column), model))
-
-
 def tokens_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of all documents, encoded and decoded again."""
-    model = read_model()
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = encode_documents(documents, model).select("doc_id", F.col("tokens.ids").alias("ids"))
-    return ids.select(
+    return encode_documents(read_table(spark, tables_dir, "documents"), read_model()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
