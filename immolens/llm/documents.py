@@ -22,3 +22,8 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     A lost executor then costs a re-read, and a table used twice is computed once.
     """
     return frame.checkpoint()
+
+
+def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
+    """A digest of a row's id and text, to find the row again; rows that repeat both share it."""
+    return F.md5(F.concat_ws(":", F.col(id_column), F.md5(whole_text(text_column))))

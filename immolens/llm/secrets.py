@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolens.llm.documents import cut_lineage, read_table, whole_text
+from immolens.llm.documents import cut_lineage, read_table, row_key, whole_text
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -98,7 +98,7 @@ def scan_secrets(
                 F.col(id_column).alias("doc_id"),
                 F.col(repository_column).alias("repository"),
                 F.col(owner_column).alias("owner"),
-                F.md5(F.concat_ws(":", F.col(id_column), F.md5(text))).alias("row_key"),
+                row_key(id_column, text_column).alias("row_key"),
                 text.alias("text"),
             )
         )
