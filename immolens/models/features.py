@@ -132,7 +132,7 @@ def feature_stages(features: list[str], scale: bool = False, index_vector: int |
 
 
 def fit_features(train: DataFrame, features: list[str], scale: bool = False, index_vector: int | None = None):
-    stages, out = feature_stages(features, scale=scale, index_vector=index_vector)
+    stages, out = feature_stages(usable_categoricals(train, features), scale=scale, index_vector=index_vector)
     return Pipeline(stages=stages).fit(train), out
 
 

@@ -44,7 +44,7 @@ def latest_detail(details: DataFrame) -> DataFrame:
 
 def plain_number(col: str):
     """A double as plain decimal text (no exponent, no trailing zeros); NULL stays NULL."""
-    fixed = F.col(col).try_cast("decimal(38,10)").cast("string")
+    fixed = F.col(col).try_cast("decimal(38,18)").cast("string")
     return F.regexp_replace(F.regexp_replace(fixed, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 

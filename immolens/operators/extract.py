@@ -186,7 +186,7 @@ def extract_detail_fields(pages: DataFrame) -> DataFrame:
 
 
 def _json_string(key: str) -> Column:
-    found = F.regexp_extract(F.col("html"), rf'"{key}"\s*:\s*"((?:[^"\\]|\\.)+)"', 1)
+    found = F.regexp_extract(F.col("html"), rf'"{key}"\s*:\s*"((?!")[^"\\]*+(?:\\.[^"\\]*+)*+)"', 1)
     return F.nullif(found, F.lit(""))
 
 

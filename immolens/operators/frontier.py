@@ -50,7 +50,7 @@ def expand_pagination(sizes: DataFrame) -> DataFrame:
     """Result-page URLs 1..ceil(total / page_size) of each seed; none when either is 0."""
     n = F.when(
         (F.col("total") > 0) & (F.col("page_size") > 0),
-        F.ceil(F.col("total") / F.col("page_size")).cast("int"),
+        F.ceil(F.col("total") / F.col("page_size")).try_cast("int"),
     )
     pages = sizes.select("seed_url", F.explode(F.when(n > 0, F.sequence(F.lit(1), n))).alias("page_no"))
     return pages.select("seed_url", "page_no", page_url(F.col("seed_url"), F.col("page_no")).alias("url"))

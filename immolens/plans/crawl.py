@@ -93,7 +93,9 @@ def new_details(spark: SparkSession, archive: DataFrame, details: DataFrame, out
     The new URLs are written before anything is appended, so later appends to
     the details table cannot change which URLs count as new.
     """
-    D.unseen_urls(X.extract_links(archive), details).write.mode("overwrite").parquet(f"{out}/new_urls")
+    X.extract_links(archive).write.mode("overwrite").parquet(f"{out}/links")
+    links = spark.read.parquet(f"{out}/links")
+    D.unseen_urls(links, details).write.mode("overwrite").parquet(f"{out}/new_urls")
     new_urls = spark.read.parquet(f"{out}/new_urls")
     pages = latest_usable_page(archive, new_urls)
     missing = new_urls.join(pages.select("url"), "url", "left_anti").select(
@@ -126,7 +128,8 @@ def ingest_details_run(
     details.write.mode("overwrite").parquet(f"{out}/details")
     parsed = spark.read.parquet(f"{out}/details")
     missing.write.mode("overwrite").parquet(f"{out}/errors")
-    record_sightings(archive, sightings_path, run_date)
+    links = spark.read.parquet(f"{out}/links")
+    sinks.append_sightings(links.select(F.col("link").alias("url")), sightings_path, run_date)
     sinks.append_details(D.details_as_text(parsed), details_path, run_date)
     table = sinks.read_batches(spark, details_path, S.DETAIL_RECORDS)
     sinks.export_csv(table, f"{out}/details_csv", mode="overwrite")

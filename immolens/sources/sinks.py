@@ -103,10 +103,12 @@ def append_runs(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows stamped with their run (``part``) to a run-partitioned folder.
 
     Dynamic partition overwrite replaces exactly the runs present in ``df``; a
-    restarted or repeated run therefore never doubles, and other runs stay.
+    restarted or repeated run therefore never doubles, and other runs stay. A
+    stamp that does not parse gets a negative number made from its text.
     """
+    unparsed = -F.shiftrightunsigned(F.xxhash64("part"), 1) - 1
     (
-        df.withColumn(RUN_PARTITION, run_id("part"))
+        df.withColumn(RUN_PARTITION, F.coalesce(run_id("part"), unparsed))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_PARTITION)
@@ -121,7 +123,15 @@ def append_snapshot(listings: DataFrame, path: str, run_ts: str | None = None) -
     With ``run_ts`` every row is stamped with that run; otherwise rows keep their own ``part``.
     """
     rows = listings if run_ts is None else listings.withColumn("part", F.lit(run_ts))
-    append_runs(rows.select(*S.PAYLOAD_COLUMNS, "part"), path)
+    rows = rows.select(*S.PAYLOAD_COLUMNS, "part")
+    append_runs(rows, path)
+    if run_ts is not None and rows.isEmpty():
+        # A repeated run without good rows replaces what it stored before.
+        run = rows.sparkSession.range(1).select(run_id(F.lit(run_ts))).first()[0]
+        if run is not None:
+            rows.drop("part").withColumn("part", F.lit(run_ts)).write.mode("overwrite").parquet(
+                f"{path}/{RUN_PARTITION}={run}"
+            )
 
 
 def snapshot_file_schema() -> T.StructType:
@@ -199,10 +209,21 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path).drop(BATCH)
 
 
+def batch_name(rows: DataFrame, run_date: str) -> str:
+    """A batch's name from its date and its rows.
+
+    A repeated run writes the same rows and so replaces its own batch; another
+    run on the same day has other rows and gets a batch of its own.
+    """
+    made_of = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    n, total = rows.agg(F.count("*"), made_of).first()
+    return f"run-{run_date}-{n}-{int(total or 0) % 2**64:016x}"
+
+
 def append_sightings(urls: DataFrame, path: str, run_date: str) -> None:
     """Record one ``(url, run date)`` per distinct URL of a run, once per run."""
     rows = urls.select("url").distinct().withColumn("date_last_seen", F.to_date(F.lit(run_date)))
-    write_batch(rows, path, f"run-{run_date}")
+    write_batch(rows, path, batch_name(rows, run_date))
 
 
 def append_details(details: DataFrame, path: str, run_date: str) -> None:
@@ -210,4 +231,4 @@ def append_details(details: DataFrame, path: str, run_date: str) -> None:
     rows = details.withColumn("date_record", F.to_date(F.lit(run_date))).select(
         "url", "date_record", *S.DETAIL_TEXT_COLUMNS
     )
-    write_batch(rows, path, f"run-{run_date}")
+    write_batch(rows, path, batch_name(rows, run_date))

@@ -14,29 +14,29 @@ from immolens.schema import PAGE_ARCHIVE
 FETCHED = dt.datetime(2018, 11, 10, 7, 0)
 
 # A sale and a rental detail page, made up for the test from the site's selectors.
-SALE = """<html><head><title>Maison 8 pièces</title>
+SALE = """<html><head><title>Maison 6 pièces</title>
 <meta property="og:url" content="https://www.example.com/ventes_immobilieres/1.htm/">
 <meta name="description" content="Belle maison &amp; jardin"></head><body>
-<h1 class="_1KQme">Maison  8 pièces
- 205 m²</h1><div data-qa-id="adview_price"><span class="_1F5u3">269&nbsp;000 €</span></div>
-<div data-qa-id="adview_date">14/08/2018 à 10h02</div>
+<h1 class="_1KQme">Maison  6 pièces
+ 143 m²</h1><div data-qa-id="adview_price"><span class="_1F5u3">312&nbsp;735 €</span></div>
+<div data-qa-id="adview_date">03/09/2018 à 07h41</div>
 <div data-qa-id="criteria_item_real_estate_type"><div class="_3-hZF">Type</div><div class="_3Jxf3">Maison</div></div>
-<div data-qa-id="criteria_item_rooms"><div class="_3Jxf3">8</div></div>
-<div data-qa-id="criteria_item_square"><div class="_3Jxf3">205 m²</div></div>
+<div data-qa-id="criteria_item_rooms"><div class="_3Jxf3">6</div></div>
+<div data-qa-id="criteria_item_square"><div class="_3Jxf3">143 m²</div></div>
 <div data-qa-id="criteria_item_energy_rate"><div class="_1sd0z">C</div></div>
 <div data-qa-id="criteria_item_ges"><div class="_1sd0z">A</div></div>
 <p>unclosed paragraph <b>bold
-<script>window.__REDIAL_PROPS__ = {"ad":{"location":{"region_name":"Centre","department_name":"Indre-et-Loire",
-"city":"Sainte-Maure-de-Touraine","zipcode":"37800","lat":47.11,"lng":0.61}},"x":"</p>"}</script></body></html>"""
+<script>window.__REDIAL_PROPS__ = {"ad":{"location":{"region_name":"Nordplaine","department_name":"Haut-Exemple",
+"city":"Villemodèle","zipcode":"99120","lat":45.25,"lng":2.5}},"x":"</p>"}</script></body></html>"""
 
-RENTAL = """<html><body><h1 class="_1KQme">Appartement "T2", Blois</h1>
-<div data-qa-id="adview_price"><span class="_1F5u3">500 €</span></div>
-<div data-qa-id="adview_date">15/08/2018 à 23h53</div>
-<div data-qa-id="criteria_item_square"><div class="_3Jxf3">45,5 m²</div></div>
+RENTAL = """<html><body><h1 class="_1KQme">Appartement "T2", Exempleville</h1>
+<div data-qa-id="adview_price"><span class="_1F5u3">735 €</span></div>
+<div data-qa-id="adview_date">21/10/2018 à 18h05</div>
+<div data-qa-id="criteria_item_square"><div class="_3Jxf3">38,5 m²</div></div>
 <div data-qa-id="criteria_item_charges_included"><div class="_3Jxf3">Oui</div></div>
 <div data-qa-id="criteria_item_furnished"><div class="_3Jxf3">Non meublé</div></div>
-<script>var s = {"category_name":"Locations","region_name":"","region_name":"Centre","department_name":"Loir-et-Cher",
-"city":"Blois","zipcode":"41000","lat":47.577419,"lng":1.31151}</script></body></html>"""
+<script>var s = {"category_name":"Locations","region_name":"","region_name":"Nordplaine","department_name":"Bas-Exemple",
+"city":"Exempleville","zipcode":"99400","lat":44.125,"lng":3.75}</script></body></html>"""
 
 ADS = '[{"list_id":11,"subject":"a"},{"list_id":"12"},{"subject":"no id"}]'
 RESULT_TWO_SCRIPTS = (
@@ -54,7 +54,7 @@ def pages(spark, rows):
 
 def test_selector_helper_handles_unclosed_tags_and_script_text():
     found = extract(SALE, [Field("t", "h1._1KQme"), Field("p", "div[data-qa-id=adview_price] span._1F5u3")])
-    assert found == {"t": "Maison 8 pièces 205 m²", "p": "269\xa0000 €"}
+    assert found == {"t": "Maison 6 pièces 143 m²", "p": "312\xa0735 €"}
     links = extract(RESULT_TWO_SCRIPTS, [Field("h", "a.clearfix.trackable", "href", every=True)])["h"]
     assert links == ["/locations/11.htm/", "https://www.example.com/locations/12.htm/"]
 
@@ -67,14 +67,14 @@ def test_detail_fields_patterns_and_values(spark):
     assert len(fields) == 2
     sale, rental = fields["1.htm/"], fields["2.htm/"]
     assert sale.canonical_url.endswith("/1.htm/") and sale.description == "Belle maison & jardin"
-    assert (sale.real_estate_type, sale.rooms, sale.energy_rate, sale.ges) == ("Maison", "8", "C", "A")
-    assert rental.title == 'Appartement "T2", Blois' and rental.furnished == "Non meublé"
+    assert (sale.real_estate_type, sale.rooms, sale.energy_rate, sale.ges) == ("Maison", "6", "C", "A")
+    assert rental.title == 'Appartement "T2", Exempleville' and rental.furnished == "Non meublé"
     typed = {r.url[-6:]: r for r in X.normalize_details(X.extract_detail_fields(archive)).collect()}
     assert (typed["1.htm/"].price, typed["1.htm/"].date_published, typed["1.htm/"].surface) == (
-        269000, dt.date(2018, 8, 14), 205.0)
-    assert (typed["2.htm/"].price, typed["2.htm/"].surface, typed["2.htm/"].room_count) == (500, 45.5, None)
+        312735, dt.date(2018, 9, 3), 143.0)
+    assert (typed["2.htm/"].price, typed["2.htm/"].surface, typed["2.htm/"].room_count) == (735, 38.5, None)
     pat = {r.url[-6:]: r for r in X.extract_detail_patterns(archive).collect()}
-    assert (pat["2.htm/"].region, pat["2.htm/"].city, pat["2.htm/"].lat) == ("Centre", "Blois", "47.577419")
+    assert (pat["2.htm/"].region, pat["2.htm/"].city, pat["2.htm/"].lat) == ("Nordplaine", "Exempleville", "44.125")
     assert pat["1.htm/"].category is None and pat["2.htm/"].category == "Locations"
 
 
@@ -110,9 +110,9 @@ def test_pagination_rounds_up_and_rewrites_urls(spark):
     ]
 
 
-def test_a_total_of_124217_at_35_per_page_gives_3550_pages(spark):
-    sizes = spark.createDataFrame([("https://e.com/s?q=1", 124217, 35)], "seed_url string, total bigint, page_size bigint")
-    assert FR.expand_pagination(sizes).count() == 3550
+def test_a_total_of_98765_at_35_per_page_gives_2822_pages(spark):
+    sizes = spark.createDataFrame([("https://e.com/s?q=1", 98765, 35)], "seed_url string, total bigint, page_size bigint")
+    assert FR.expand_pagination(sizes).count() == 2822
 
 
 def test_resolution_reasons(spark):
@@ -129,3 +129,16 @@ def test_resolution_reasons(spark):
                             spark.createDataFrame([], "seed_url string, total bigint, page_size bigint, state_json string"),
                             broken).collect()
     assert [(r.url, r.stage) for r in errors] == [("u1", "parse")]
+
+
+def test_a_total_beyond_all_pages_stops_no_other_seed(spark):
+    sizes = [("https://e.com/s?q=1", 99_999_999_999, 35), ("https://e.com/s?q=2", 36, 35)]
+    pages = FR.expand_pagination(spark.createDataFrame(sizes, "seed_url string, total bigint, page_size bigint"))
+    assert [r.page_no for r in pages.orderBy("page_no").collect()] == [1, 2]
+
+
+def test_a_very_long_quoted_value_is_read(spark):
+    long = "a\\u00e9" * 20_000
+    page = [("https://www.example.com/ventes/9.htm/", FETCHED, 200, f'<html><script>{{"city":"{long}"}}</script></html>')]
+    rows = spark.createDataFrame(page, "url string, fetched_at timestamp, http_status int, html string")
+    assert len(rows.select(X._json_string("city")).first()[0]) == len(long)

@@ -71,10 +71,10 @@ def test_french_dates(spark, texts):
 
 
 @SETTINGS
-@given(st.lists(st.decimals(min_value=-1000, max_value=100000, places=5, allow_nan=False), min_size=1, max_size=40))
+@given(st.lists(st.decimals(min_value=-1000, max_value=100000, places=12, allow_nan=False), min_size=1, max_size=40))
 def test_plain_numbers_and_truncation(spark, values):
     df = spark.createDataFrame([(float(v), str(v)) for v in values], "x double, t string")
     rows = df.select(plain_number("x").alias("p"), truncated_int(F.col("t")).alias("i")).collect()
     for v, r in zip(values, rows):
-        assert Decimal(r.p) == Decimal(repr(float(v))).quantize(Decimal("1e-10")).normalize()
+        assert Decimal(r.p) == Decimal(repr(float(v)))
         assert r.i == int(float(v))

@@ -100,3 +100,30 @@ def test_saved_html_files_become_pages(spark, tmp_path):
     assert utf8["b.html"] == '<h1 class="_1KQme">Ch\ufffdteau</h1>'
     latin = read_html_files(spark, str(tmp_path), charset="ISO-8859-1", glob="b.html").first()
     assert latin.html == '<h1 class="_1KQme">Château</h1>' and latin.http_status == 200
+
+
+def test_a_second_run_on_one_day_keeps_the_first(spark):
+    sightings, details = new_output_dir(spark, "sightings"), new_output_dir(spark, "details")
+    texts = [f"'' AS {name}" for name in S.DETAIL_TEXT_COLUMNS]
+    for urls in (["u1", "u2"], ["u3"], ["u3"]):
+        rows = spark.createDataFrame([(u,) for u in urls], "url string")
+        sinks.append_sightings(rows, sightings, "2018-11-10")
+        sinks.append_details(rows.selectExpr("url", *texts), details, "2018-11-10")
+    for path, schema in ((sightings, S.URL_SIGHTINGS), (details, S.DETAIL_RECORDS)):
+        assert sorted(r.url for r in sinks.read_batches(spark, path, schema).collect()) == ["u1", "u2", "u3"]
+
+
+def test_runs_with_unreadable_stamps_do_not_replace_each_other(spark):
+    path = new_output_dir(spark, "log")
+    for stamp in ("no time", "none either", "none either"):
+        sinks.append_snapshot(log_frame(spark, [listing(1, stamp)]), path)
+    assert sorted(r.part for r in sinks.read_snapshots(spark, path).collect()) == ["no time", "none either"]
+
+
+def test_a_repeated_run_without_good_rows_replaces_its_old_ones(spark):
+    path, run = new_output_dir(spark, "log"), "2018-09-01T08:00:00.000+0200"
+    rows = log_frame(spark, [listing(1, run)])
+    sinks.append_snapshot(rows, path, run)
+    sinks.append_snapshot(log_frame(spark, [listing(2, "other")]), path)
+    sinks.append_snapshot(rows.limit(0), path, run)
+    assert [r.list_id for r in sinks.read_snapshots(spark, path).collect()] == [2]
