@@ -2,8 +2,10 @@
 
 from immolens.functions.runtime import RUN_STAMP_PATTERN, run_id, run_time
 from immolens.functions.values import (
+    enclose_json,
     first_attribute,
     parse_french_date,
+    parse_only_object,
     parse_price_text,
     parse_surface_text,
     parse_whole_number,
@@ -15,8 +17,10 @@ __all__ = [
     "RUN_STAMP_PATTERN",
     "run_id",
     "run_time",
+    "enclose_json",
     "first_attribute",
     "parse_french_date",
+    "parse_only_object",
     "parse_price_text",
     "parse_surface_text",
     "parse_whole_number",

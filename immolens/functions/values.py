@@ -46,6 +46,27 @@ def truncated_int(text: str | Column) -> Column:
     return _col(text).try_cast("double").try_cast("int")
 
 
+def parse_only_object(text: str | Column, schema: str) -> Column:
+    """A text parsed under ``schema`` if it is exactly one JSON object; NULL otherwise.
+
+    Spark's parser stops after the first value and ignores what follows. Inside
+    a list with a field after it, any further text is an error.
+    """
+    text = _col(text)
+    parsed = F.from_json(
+        enclose_json(text),
+        f"struct<only: array<{schema}>, end: int, _corrupt: string>",
+        {"columnNameOfCorruptRecord": "_corrupt"},
+    )
+    whole = text.rlike(r"^\s*\{") & parsed["_corrupt"].isNull() & (parsed["end"] == 1) & (F.size(parsed["only"]) == 1)
+    return F.when(whole, F.get(parsed["only"], 0))
+
+
+def enclose_json(text: Column) -> Column:
+    """The text as the one entry of the list ``only``, before a field ``end`` of 1."""
+    return F.concat(F.lit('{"only":['), text, F.lit('],"end":1}'))
+
+
 # A JSON escape of one character outside the Basic Multilingual Plane (a surrogate pair).
 _SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from immolens import schema as S
+from immolens.functions import first_attribute, parse_price_text, parse_surface_text
+from immolens.operators.history import latest_versions
 
 
 def known_urls(details: DataFrame) -> DataFrame:
@@ -70,3 +73,48 @@ def details_as_text(details: DataFrame) -> DataFrame:
         plain_number("lat").alias("lat"),
         plain_number("lng").alias("lng"),
     ).select("url", *S.DETAIL_TEXT_COLUMNS)
+
+
+def compare_with_listings(details: DataFrame, log: DataFrame) -> DataFrame:
+    """Price, area and city of each newest stored detail beside those of the same listing's latest version.
+
+    A ``same_`` column is NULL when either side has no value. Details whose
+    listing is not in the log are left out, and equal rows appear once.
+    """
+    newest = F.max("date_record").over(Window.partitionBy("url"))
+    stored = (
+        details.withColumn("_newest", newest)
+        .where(F.col("date_record").eqNullSafe(F.col("_newest")))
+        .select(
+            "url",
+            F.regexp_extract("url", r"/([0-9]+)\.htm/?$", 1).try_cast("bigint").alias("list_id"),
+            parse_price_text("price").alias("detail_price"),
+            parse_surface_text("surface").alias("detail_surface"),
+            F.nullif("city", F.lit("")).alias("detail_city"),
+        )
+        .distinct()
+    )
+    square = first_attribute("square")["value"]
+    listed = log.select(
+        "list_id",
+        "part",
+        "index_date",
+        F.get("price", 0).alias("listing_price"),
+        F.when(square.rlike(r"^\s*[0-9]+(\.[0-9]+)?\s*$"), square.try_cast("double")).alias("listing_surface"),
+        F.col("location.city").alias("listing_city"),
+    )
+    latest = latest_versions(listed, ["listing_price", "listing_surface", "listing_city"])
+    values = ("price", "surface", "city")
+    return stored.join(latest, "list_id").select(
+        "url",
+        "list_id",
+        *[
+            column
+            for v in values
+            for column in (
+                f"detail_{v}",
+                f"listing_{v}",
+                (F.col(f"detail_{v}") == F.col(f"listing_{v}")).alias(f"same_{v}"),
+            )
+        ],
+    )

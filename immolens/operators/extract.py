@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from immolens.functions import html as html_helper
 from immolens.functions import (
     parse_french_date,
+    parse_only_object,
     parse_price_text,
     parse_surface_text,
     parse_whole_number,
@@ -75,14 +76,24 @@ def detail_pages(pages: DataFrame) -> DataFrame:
     return usable_pages(pages).filter(F.col("url").endswith(".htm/"))
 
 
+def _map_pages(pages: DataFrame, key: list[str], run, found: list[T.StructField]) -> DataFrame:
+    """``run`` over batches of the ``key`` columns and ``html``.
+
+    Times pass through Python as microseconds, so no time zone can shift them.
+    """
+    times = {k for k in key if isinstance(pages.schema[k].dataType, T.TimestampType)}
+    schema = [T.StructField(k, T.LongType()) if k in times else pages.schema[k] for k in key]
+    rows = pages.select(*[F.unix_micros(k).alias(k) if k in times else k for k in key], "html")
+    return rows.mapInPandas(run, T.StructType(schema + found)).select(
+        *[F.timestamp_micros(k).alias(k) if k in times else k for k in key], *[f.name for f in found]
+    )
+
+
 def select_fields(pages: DataFrame, fields: list[Field], key: list[str] = PAGE_KEY) -> DataFrame:
     """One row per page: ``key`` columns and the text or attribute of each field's first match."""
     ship_by_value(html_helper)
     extract_page = html_helper.extract
     names = [f.name for f in fields]
-    schema = T.StructType(
-        [pages.schema[k] for k in key] + [T.StructField(n, T.StringType()) for n in names]
-    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,17 +103,13 @@ def select_fields(pages: DataFrame, fields: list[Field], key: list[str] = PAGE_K
                 out[n] = [v[n] for v in values]
             yield out
 
-    return pages.select(*key, "html").mapInPandas(run, schema)
+    return _map_pages(pages, key, run, [T.StructField(n, T.StringType()) for n in names])
 
 
 def select_every(pages: DataFrame, field: Field, key: list[str] = PAGE_KEY) -> DataFrame:
     """One row per match of ``field`` in each page, in document order: ``key``, ``pos``, value."""
     ship_by_value(html_helper)
     extract_page = html_helper.extract
-    schema = T.StructType(
-        [pages.schema[k] for k in key]
-        + [T.StructField("pos", T.IntegerType()), T.StructField(field.name, T.StringType())]
-    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -112,7 +119,8 @@ def select_every(pages: DataFrame, field: Field, key: list[str] = PAGE_KEY) -> D
                 rows.extend((*rec[:-1], pos, value) for pos, value in enumerate(found))
             yield pd.DataFrame(rows, columns=key + ["pos", field.name])
 
-    return pages.select(*key, "html").mapInPandas(run, schema)
+    found = [T.StructField("pos", T.IntegerType()), T.StructField(field.name, T.StringType())]
+    return _map_pages(pages, key, run, found)
 
 
 def extract_page_state(pages: DataFrame) -> DataFrame:
@@ -135,7 +143,7 @@ def strip_space(text: Column) -> Column:
 
 def page_ads(state_json: Column) -> Column:
     """The listings array of a page state as compact JSON texts; NULL when unusable."""
-    return F.from_json(state_json, ADS_SCHEMA)["adSearch"]["data"]["ads"]
+    return parse_only_object(state_json, ADS_SCHEMA)["adSearch"]["data"]["ads"]
 
 
 def explode_page_listings(states: DataFrame) -> DataFrame:

@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from immolens.functions import parse_only_object
 from immolens.operators.extract import extract_page_state, page_ads
 from immolens.sources.tables import latest_usable_page
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text parses as one JSON object."""
-    parsed = F.from_json(
-        text, "struct<_probe:string,_corrupt:string>", {"columnNameOfCorruptRecord": "_corrupt"}
-    )
-    return F.coalesce(parsed.isNotNull() & parsed["_corrupt"].isNull(), F.lit(False))
+    return parse_only_object(text, "struct<_probe: string>").isNotNull()
 
 
 def page_url(seed: Column, page_no: Column) -> Column:
@@ -46,12 +44,15 @@ def seed_page_sizes(seeds: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def page_count() -> Column:
+    """Result pages of a seed, 0 without results; NULL for a total that no search can have."""
+    some = (F.col("total") > 0) & (F.col("page_size") > 0)
+    return F.when(some, F.ceil(F.col("total") / F.col("page_size")).try_cast("int")).otherwise(0)
+
+
 def expand_pagination(sizes: DataFrame) -> DataFrame:
     """Result-page URLs 1..ceil(total / page_size) of each seed; none when either is 0."""
-    n = F.when(
-        (F.col("total") > 0) & (F.col("page_size") > 0),
-        F.ceil(F.col("total") / F.col("page_size")).try_cast("int"),
-    )
+    n = page_count()
     pages = sizes.select("seed_url", F.explode(F.when(n > 0, F.sequence(F.lit(1), n))).alias("page_no"))
     return pages.select("seed_url", "page_no", page_url(F.col("seed_url"), F.col("page_no")).alias("url"))
 
@@ -91,6 +92,7 @@ def page_errors(seeds: DataFrame, sizes: DataFrame, resolved: DataFrame) -> Data
             F.lit("seed").alias("stage"),
             F.when(F.col("seed_url").isNull(), F.lit("no usable archived page"))
             .when(~is_json_object(F.col("state_json")), F.lit("page state missing or not JSON"))
+            .when(page_count().isNull(), F.lit("impossible total"))
             .alias("error"),
         )
         .filter(F.col("error").isNotNull())

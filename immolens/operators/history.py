@@ -180,6 +180,21 @@ def listing_price_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def price_drop_before_removal(vanished: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per category of the latest version: vanished listings, and those whose last price change was a drop."""
+    last = changes.groupBy("list_id").agg(
+        F.max(F.struct("changed_at", (F.col("new_price") < F.col("old_price")).alias("drop"))).alias("change")
+    )
+    rows = vanished.join(latest.select("list_id", "category_id"), "list_id").join(last, "list_id", "left")
+    dropped = F.col("change.drop")
+    return rows.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("n_vanished"),
+        F.count("change").alias("n_changed"),
+        F.count(F.when(dropped, 1)).alias("n_dropped"),
+        F.avg(F.when(dropped, days_between(F.col("change.changed_at"), F.col("last_seen")))).alias("avg_days_to_removal"),
+    )
+
+
 def days_between(start: Column, end: Column) -> Column:
     """Fractional days between two timestamps."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(86_400_000_000.0)

@@ -21,10 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immolens import schema as S
+from immolens.functions import enclose_json
 
 CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(S.LISTING.fields + [T.StructField(CORRUPT, T.StringType())])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_SCHEMA = T.StructType(
+    [
+        T.StructField("only", T.ArrayType(S.LISTING)),
+        T.StructField("end", T.IntegerType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
 
 
 def _as_variant_text(dt: T.DataType) -> T.DataType:
@@ -64,38 +71,33 @@ def _text_fields_ok(value: Column, dt: T.DataType) -> Column:
     return F.lit(True)
 
 
-def text_fields_are_strings(text: Column) -> Column:
-    """True when no text field of the listing holds a number, boolean, object or array."""
-    probe = F.from_json(text, _TEXT_PROBE_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.coalesce(_text_fields_ok(probe, S.LISTING), F.lit(True))
-
-
-def parse_listing(text: Column) -> Column:
-    """The listing struct of a JSON text, with the corrupt-record field set for bad texts."""
-    return F.from_json(text, _PARSE_SCHEMA, _OPTIONS)
-
-
-def is_bad_text(text: Column, parsed: Column) -> Column:
-    starts_object = F.regexp_replace(text, r"^\s+", "").startswith("{")
-    return F.coalesce(
-        text.isNull()
-        | parsed.isNull()
-        | parsed[CORRUPT].isNotNull()
-        | ~starts_object
-        | ~text_fields_are_strings(text),
-        F.lit(True),
-    )
+def is_bad_text(text: Column, parsed: Column, probe: Column) -> Column:
+    """True unless the text is one listing object whose fields all have their type."""
+    whole = (parsed["end"] == 1) & (F.size(parsed["only"]) == 1) & text.rlike(r"^\s*\{")
+    good = parsed[CORRUPT].isNull() & whole & F.coalesce(_text_fields_ok(probe, S.LISTING), F.lit(True))
+    return ~F.coalesce(good, F.lit(False))
 
 
 def parse_listing_texts(raw: DataFrame, text: str = "json", keep: tuple[str, ...] = ("part",)) -> DataFrame:
     """Every input row with its parsed listing columns, ``_bad`` flag and the raw text of bad rows."""
-    parsed = raw.select(*keep, F.col(text).alias("_text"), parse_listing(F.col(text)).alias("_j"))
-    bad = is_bad_text(F.col("_text"), F.col("_j"))
-    return parsed.select(
-        *[F.col("_j")[c].alias(c) for c in S.PAYLOAD_COLUMNS],
+    # Both parses are columns of their own, so that each runs once for all that reads it.
+    parsed = raw.select(
+        *keep,
+        F.col(text).alias("_text"),
+        F.from_json(enclose_json(F.col(text)), _PARSE_SCHEMA, _OPTIONS).alias("_j"),
+        F.from_json(F.col(text), _TEXT_PROBE_SCHEMA, {"mode": "PERMISSIVE"}).alias("_probe"),
+    )
+    judged = parsed.select(
+        *keep,
+        "_text",
+        F.get(F.col("_j")["only"], 0).alias("_listing"),
+        is_bad_text(F.col("_text"), F.col("_j"), F.col("_probe")).alias("_bad"),
+    )
+    return judged.select(
+        *[F.col("_listing")[c].alias(c) for c in S.PAYLOAD_COLUMNS],
         *keep,
-        bad.alias("_bad"),
-        F.when(bad, F.col("_text")).alias("_text"),
+        "_bad",
+        F.when(F.col("_bad"), F.col("_text")).alias("_text"),
     )
 
 

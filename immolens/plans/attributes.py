@@ -162,26 +162,27 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.build_training_set(latest_for_training(spark, tables_dir))
 
 
-def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_training_set(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Paris house-and-flat rental training table with price per square metre.
 
     The table is written as JSON lines (replacing an earlier copy) and as CSV
     with a header (refusing an existing target), and returned as read back
     from the JSON copy, so models and reports start from the written table.
+    Both copies lie under ``target``, or under a fresh folder without one.
     """
-    rows = training_set(spark, tables_dir)
-    out = new_output_dir(spark, "training")
-    sinks.export_json(rows, f"{out}/json")
-    sinks.export_csv(rows, f"{out}/csv", mode="error")
-    return sinks.read_json(spark, f"{out}/json", S.TRAINING_SET)
+    out = target or new_output_dir(spark, "training")
+    sinks.export_json(training_set(spark, tables_dir), f"{out}/json")
+    written = sinks.read_json(spark, f"{out}/json", S.TRAINING_SET)
+    sinks.export_csv(written, f"{out}/csv", mode="error")
+    return written
 
 
 BUILD_TRAINING_SET_SQL = f"WITH {TRAINING_CTE} SELECT * FROM training"
 
 
-def export_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_training_csv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The training set written as CSV with a header (an existing target is refused), read back."""
-    target = new_output_dir(spark, "training-csv")
+    target = target or new_output_dir(spark, "training-csv")
     sinks.export_csv(training_set(spark, tables_dir), target, mode="error")
     return sinks.read_training_csv(spark, target)
 

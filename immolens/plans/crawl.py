@@ -136,9 +136,12 @@ def ingest_details_run(
     return parsed
 
 
-def export_details_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole details table exported as CSV with a header and read back."""
-    target = new_output_dir(spark, "details-csv")
+def export_details_csv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The whole details table exported as CSV with a header and read back.
+
+    An earlier export at ``target`` is replaced; without a target the export gets a fresh folder.
+    """
+    target = target or new_output_dir(spark, "details-csv")
     sinks.export_csv(read_table(spark, tables_dir, "detail_records"), target, mode="overwrite")
     return sinks.read_csv(spark, target, S.DETAIL_RECORDS)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from immolens.operators import details as D
 from immolens.operators import extract as X
 from immolens.plans.pages import EXTRACT_LISTING_LINKS_SQL
+from immolens.plans.sqlparts import first_attr, latest_cte
 from immolens.sources.tables import read_detail_table as _read_details
 from immolens.sources.tables import read_table
 
@@ -68,3 +69,29 @@ QUALIFY row_number() OVER (
     energy_rate DESC NULLS LAST, gez DESC NULLS LAST, region DESC NULLS LAST, department DESC NULLS LAST,
     city DESC NULLS LAST, zipcode DESC NULLS LAST, lat DESC NULLS LAST, lng DESC NULLS LAST) = 1
 """
+
+
+def detail_vs_listing_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where stored detail pages and the listing log disagree on price, area or city."""
+    return D.compare_with_listings(_read_details(spark, tables_dir), read_table(spark, tables_dir, "listing_log"))
+
+
+DETAIL_VS_LISTING_CONSISTENCY_SQL = f"""
+WITH listed AS (
+  SELECT list_id, part, index_date, price[1] AS listing_price,
+    TRY_CAST({first_attr("square", "value")} AS DOUBLE) AS listing_surface,
+    struct_extract(location, 'city') AS listing_city
+  FROM listing_log),
+{latest_cte("listed", ["listing_price", "listing_surface", "listing_city"])},
+newest AS (SELECT *, max(date_record) OVER (PARTITION BY url) AS newest FROM detail_records),
+stored AS (
+  SELECT DISTINCT url, TRY_CAST(regexp_extract(url, '/([0-9]+)\\.htm/?$', 1) AS BIGINT) AS list_id,
+    TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS BIGINT) AS detail_price,
+    TRY_CAST(replace(regexp_extract(surface, '[0-9]+([.,][0-9]+)?'), ',', '.') AS DOUBLE) AS detail_surface,
+    nullif(city, '') AS detail_city
+  FROM newest WHERE date_record IS NOT DISTINCT FROM newest)
+SELECT url, list_id, detail_price, listing_price, detail_price = listing_price AS same_price,
+  detail_surface, listing_surface, detail_surface = listing_surface AS same_surface,
+  detail_city, listing_city, detail_city = listing_city AS same_city
+FROM stored JOIN latest USING (list_id)
+"""

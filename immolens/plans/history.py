@@ -75,15 +75,16 @@ def consolidated_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.consolidate(read_listing_log(spark, tables_dir), keep="versions")
 
 
-def consolidate_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consolidate_listing_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """One row per distinct content version, dated with its listing's first and last run.
 
     The versions are exported as JSON lines (replacing any earlier export),
     published as the view ``listing_versions`` over that export, and returned
-    as read back from it, so later steps start from the written table.
+    as read back from it, so later steps start from the written table. Without
+    a ``target`` the export gets a fresh folder.
     """
     versions = consolidated_versions(spark, tables_dir)
-    target = new_output_dir(spark, "consolidated")
+    target = target or new_output_dir(spark, "consolidated")
     sinks.export_json(versions, target)
     written = sinks.read_consolidated_json(spark, target)
     sinks.publish(written, CONSOLIDATED_VIEW)
@@ -164,6 +165,28 @@ FROM l WHERE old_price IS NOT NULL AND old_price <> run_price
 """
 
 
+def price_drop_before_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, how many vanished listings had their price lowered last, and how long before they went."""
+    rows = read_listing_log(spark, tables_dir)
+    latest = H.latest_versions(rows, ["category_id"])
+    return H.price_drop_before_removal(H.vanished_listings(rows), H.listing_price_changes(rows), latest)
+
+
+PRICE_DROP_BEFORE_REMOVAL_SQL = f"""
+WITH {latest_cte(carried=["category_id"])},
+vanished AS ({VANISHED_LISTINGS_SQL}),
+changes AS ({LISTING_PRICE_CHANGES_SQL}),
+last_change AS (
+  SELECT list_id, max(changed_at) AS changed_at, arg_max(new_price < old_price, changed_at) AS dropped
+  FROM changes GROUP BY list_id)
+SELECT category_id, count(*) AS n_vanished, count(changed_at) AS n_changed,
+  count(*) FILTER (WHERE dropped) AS n_dropped,
+  avg(date_diff('microsecond', changed_at, vanished.last_seen) / 86400000000.0) FILTER (WHERE dropped) AS avg_days_to_removal
+FROM vanished JOIN latest USING (list_id) LEFT JOIN last_change USING (list_id)
+GROUP BY category_id
+"""
+
+
 def listing_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long listings stay online, per category of their latest version."""
     latest = H.latest_versions(read_listing_log(spark, tables_dir), ["category_id"])

@@ -238,13 +238,18 @@ def refit_and_save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reloaded.transform(rows).select("list_id", "prediction")
 
 
-def score_latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rent model, refitted on these tables and saved, applied to every current Paris house or flat rental.
+def score_with_saved_model(spark: SparkSession, tables_dir: str, saved: str) -> DataFrame:
+    """The rent model saved at ``saved``, applied to every current Paris house or flat rental.
 
     Segment rows keep a NULL price (they are scored, not trained on); rows with
-    a NULL feature or a label unseen when fitting are skipped.
+    a NULL feature or a label unseen when fitting are skipped. Nothing is fitted.
     """
     rows = A.fill_defaults(A.segment_rows(latest_for_training(spark, tables_dir)))
     complete = rows.na.drop(subset=MF.FULL_FEATURES)
-    _, model = refit_and_save(spark, staged_training_set(spark, tables_dir))
-    return model.transform(complete).select("list_id", "price", "prediction")
+    return PipelineModel.load(saved).transform(complete).select("list_id", "price", "prediction")
+
+
+def score_latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current Paris house and flat rentals scored by a rent model fitted on the same tables and saved."""
+    refit_and_save(spark, staged_training_set(spark, tables_dir))
+    return score_with_saved_model(spark, tables_dir, model_path(spark))

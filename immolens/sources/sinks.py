@@ -160,18 +160,24 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The greatest ``N`` among ``v=N`` folders directly under ``path``; None when there is none."""
+def versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Each ``N`` of the ``v=N`` folders directly under ``path``, and whether its write came to its end."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        return None
-    versions = [
-        int(name[2:])
-        for name in (status.getPath().getName() for status in fs.listStatus(jvm_path))
-        if name.startswith("v=") and name[2:].isdigit()
-    ]
-    return max(versions) if versions else None
+        return {}
+    folders = [status.getPath() for status in fs.listStatus(jvm_path)]
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return {
+        int(folder.getName()[2:]): fs.exists(done(folder, "_SUCCESS"))
+        for folder in folders
+        if folder.getName().startswith("v=") and folder.getName()[2:].isdigit()
+    }
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The newest version under ``path`` that was written to its end; None when there is none."""
+    return max((n for n, complete in versions(spark, path).items() if complete), default=None)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -184,8 +190,11 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, reset: bo
     Creating writes an empty ``initial`` batch, which fixes the schema for readers.
     """
     if reset or not _table_exists(spark, path):
-        empty = spark.createDataFrame([], schema).withColumn(BATCH, F.lit("initial"))
-        empty.write.mode("overwrite").partitionBy(BATCH).parquet(path)
+        empty = spark.createDataFrame([], schema)
+        if reset:
+            empty.withColumn(BATCH, F.lit("")).write.mode("overwrite").partitionBy(BATCH).parquet(path)
+        # A partitioned write of no rows has no file; a plain one has a file with the schema.
+        empty.write.parquet(f"{path}/{BATCH}=initial")
     return read_batches(spark, path, schema)
 
 

@@ -59,9 +59,12 @@ def clean_seeds(seeds: DataFrame) -> DataFrame:
 
 
 def read_seeds_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Saved searches from a CSV file with a ``url`` header, as the crawler's operators keep them."""
-    raw = spark.read.schema(S.SEEDS).option("header", True).csv(path)
-    return clean_seeds(raw)
+    """Saved searches from a file of one column with a ``url`` header, as the crawler's operators keep them.
+
+    A line is a URL as a whole, commas included; quotes around it are dropped.
+    """
+    lines = spark.read.text(path).select(F.regexp_replace("value", r'^\s*"|"\s*$', "").alias("url"))
+    return clean_seeds(lines).filter("url <> 'url'")
 
 
 def read_html_files(spark: SparkSession, path: str, charset: str = "UTF-8", glob: str = "*.htm*") -> DataFrame:

@@ -72,6 +72,8 @@ def test_merging_new_runs_into_a_versioned_state(spark, monkeypatch):
     merged = snapshots.merge_new_runs(spark, "unused", state)
     expected = H.latest_versions(old.unionByName(new))
     assert sorted(merged.select(*expected.columns).collect()) == sorted(expected.collect())
-    assert sinks.latest_version(spark, state) == 2
+    assert sinks.latest_version(spark, state) == 1
+    # A merge that was cut off leaves a folder without its end mark.
+    expected.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{state}/v=2")
     again = snapshots.merge_new_runs(spark, "unused", state)
     assert sorted(again.select(*expected.columns).collect()) == sorted(expected.collect())
