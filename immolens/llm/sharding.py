@@ -1,6 +1,6 @@
 """Shuffled shards of a training corpus, by a two-pass external shuffle.
 
-The first pass scatters rows by a seeded hash of their id over buckets that fit
+The first pass scatters rows by a seeded hash of id and text over buckets that fit
 in a task's memory. The second permutes each bucket (Spark's ``shuffle`` is the
 Fisher-Yates permutation of an array) and writes it. Buckets follow one another
 in the final order, which is cut into shards whose row counts differ by one at
@@ -36,14 +36,14 @@ def shuffle_into_shards(
 
     - The order depends on the seed and the rows, not on how files are split.
     - Empty tables give no rows; with fewer rows than shards, some stay empty.
-    - Rows that share an id share a bucket, so ids should mostly be distinct;
-      repeated rows and NULL ids get places of their own.
+    - Rows that share id and text share a bucket, so few rows should repeat both;
+      each still gets a place of its own. NULL or repeated ids alone do not crowd.
     - Every column type is allowed that Spark can sort, which leaves out maps.
     """
     size = F.octet_length(whole_text(text_column)).cast("long") + 8
     total = documents.agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")).first()
     buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), F.lit(buckets))
 
     # One small row per bucket: how many rows come before it.
     counts = documents.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"))
