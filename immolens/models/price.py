@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolens.models.features import FULL_FEATURES, LABEL, REDUCED_FEATURES, feature_stages, usable_categoricals
+from immolens.models.features import CATEGORICAL, FULL_FEATURES, LABEL, REDUCED_FEATURES, feature_stages, usable_categoricals
 
 # Elastic-net linear regression settings of the rent model.
 LINEAR_PARAMS = {"maxIter": 100, "regParam": 0.3, "elasticNetParam": 0.8}
@@ -24,17 +25,18 @@ GBT_PARAMS = {"maxIter": 10, "maxBins": 1000, "seed": 42}
 
 @dataclass(frozen=True)
 class Variant:
-    """One rent model: its features, whether they are scaled, and its regressor."""
+    """One rent model: its features, whether they are scaled, its regressor, and what it learns to predict."""
 
     name: str
     features: list[str]
     scale: bool
     estimator: str
+    label: str = LABEL
 
     def regressor(self, features_col: str):
         if self.estimator == "linear":
-            return LinearRegression(featuresCol=features_col, labelCol=LABEL, **LINEAR_PARAMS)
-        return GBTRegressor(featuresCol=features_col, labelCol=LABEL, **GBT_PARAMS)
+            return LinearRegression(featuresCol=features_col, labelCol=self.label, **LINEAR_PARAMS)
+        return GBTRegressor(featuresCol=features_col, labelCol=self.label, **GBT_PARAMS)
 
 
 FULL_LINEAR = Variant("full_linear", FULL_FEATURES, True, "linear")
@@ -59,6 +61,25 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def with_known_labels(rows: DataFrame, train: DataFrame, features: list[str], within: list[str] = []) -> DataFrame:
+    """Rows whose categorical ``features`` all have a label that training rows have too.
+
+    This also covers a column that the model leaves out. Training rows count
+    only if they agree in the ``within`` columns.
+    """
+    for feature in features:
+        if feature in CATEGORICAL:
+            keys = [*within, feature]
+            rows = rows.join(train.select(*keys).distinct(), keys, "left_semi")
+    return rows
+
+
+def rent_scores(model: PipelineModel, rows: DataFrame, label: str, keep: list[str] = []) -> DataFrame:
+    """Each row's price beside its predicted rent, which is prediction times area for a price per square metre."""
+    rent = F.col("prediction") * F.col("square") if label == "price_per_square" else F.col("prediction")
+    return model.transform(rows).select("list_id", *keep, "price", rent.alias("rent"))
+
+
 def rmse_report(scored: DataFrame, test: DataFrame) -> DataFrame:
     """One row: test rows, scored rows and the RMSE over scored rows."""
     n_test = test.agg(F.count(F.lit(1))).scalar()
@@ -87,3 +108,12 @@ def save_model(model: PipelineModel, path: str) -> PipelineModel:
     """Overwrite the saved model at ``path`` and return it as reloaded from there."""
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model saved at ``path``; an error that names the path when there is none."""
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"no saved rent model at {path}") from missing
+    return PipelineModel.load(path)

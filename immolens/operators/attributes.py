@@ -7,7 +7,7 @@ back to its own attributes and repeated keys cannot multiply rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolens.functions import first_attribute, truncated_int
@@ -18,6 +18,7 @@ WIDE_LABEL_KEYS = ["furnished", "real_estate_type", "charges_included", "fai_inc
 
 # The rental segment the price models are trained on: Paris houses and flats.
 RENTALS_CATEGORY = "10"
+SALES_CATEGORY = "9"
 PARIS_DEPARTMENT = "75"
 HOUSE_OR_FLAT = ["Maison", "Appartement"]
 
@@ -74,16 +75,17 @@ def flatten_listings(listings: DataFrame) -> DataFrame:
 
 def segment_condition(
     category: str = RENTALS_CATEGORY,
-    department: str = PARIS_DEPARTMENT,
+    department: str | None = PARIS_DEPARTMENT,
     types: list[str] = HOUSE_OR_FLAT,
 ):
-    """Category, department and property-type test; NULL in any of them fails."""
+    """Category, department and property-type test; NULL in any of them fails.
+
+    Without a ``department`` every place passes, also an unknown one.
+    """
     estate = first_attribute("real_estate_type")["value_label"]
-    cond = (
-        (F.col("category_id") == F.lit(category))
-        & (F.col("location.department_id") == F.lit(department))
-        & estate.isin(*types)
-    )
+    cond = (F.col("category_id") == F.lit(category)) & estate.isin(*types)
+    if department is not None:
+        cond &= F.col("location.department_id") == F.lit(department)
     return F.coalesce(cond, F.lit(False))
 
 
@@ -106,8 +108,8 @@ def price_per_square(listings: DataFrame, *keep) -> DataFrame:
     )
 
 
-def segment_rows(listings: DataFrame, **segment) -> DataFrame:
-    """The segment's rows with the ten training columns, before defaults and drops."""
+def segment_rows(listings: DataFrame, *keep: Column, **segment) -> DataFrame:
+    """The segment's rows with the ten training columns and ``keep``, before defaults and drops."""
     estate = first_attribute("real_estate_type")["value_label"]
     square = truncated_int(first_attribute("square")["value"])
     rows = filter_segment(listings, **segment).select(
@@ -120,6 +122,7 @@ def segment_rows(listings: DataFrame, **segment) -> DataFrame:
         truncated_int(first_attribute("rooms")["value"]).alias("rooms"),
         first_attribute("furnished")["value_label"].alias("furnished"),
         first_attribute("charges_included")["value_label"].alias("charges_included"),
+        F.struct(*keep).alias("_kept") if keep else F.lit(None).alias("_kept"),
     )
     ratio = F.when(F.col("square") != 0, F.col("price").cast("double") / F.col("square"))
     return rows.select(
@@ -133,6 +136,7 @@ def segment_rows(listings: DataFrame, **segment) -> DataFrame:
         "rooms",
         "furnished",
         "charges_included",
+        *(["_kept.*"] if keep else []),
     )
 
 
@@ -146,6 +150,9 @@ def drop_incomplete(rows: DataFrame, subset: list[str] | None = None) -> DataFra
     return rows.na.drop("any", subset=subset)
 
 
-def build_training_set(latest: DataFrame, **segment) -> DataFrame:
-    """The segment's training table: widened, defaults filled, incomplete rows dropped."""
-    return drop_incomplete(fill_defaults(segment_rows(latest, **segment)))
+def build_training_set(latest: DataFrame, *keep: Column, **segment) -> DataFrame:
+    """The segment's training table: widened, defaults filled, incomplete rows dropped.
+
+    A NULL in one of the ``keep`` columns makes a row incomplete too.
+    """
+    return drop_incomplete(fill_defaults(segment_rows(latest, *keep, **segment)))

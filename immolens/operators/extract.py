@@ -31,6 +31,8 @@ from immolens.sources.tables import usable_pages
 
 Field = html_helper.Field
 
+PAGE_TITLE = Field("title", "title")
+
 # Selectors of the search result pages.
 RESULT_COUNT = Field("total_text", "span._2ilNG")
 LISTING_LINKS = Field("href", "a.clearfix.trackable", attribute="href", every=True)
@@ -193,6 +195,11 @@ def extract_detail_fields(pages: DataFrame) -> DataFrame:
     return select_fields(detail_pages(pages), DETAIL_FIELDS)
 
 
+def extract_titles(pages: DataFrame) -> DataFrame:
+    """The title element's text of each usable page, NULL without one."""
+    return select_fields(usable_pages(pages), [PAGE_TITLE])
+
+
 def _json_string(key: str) -> Column:
     found = F.regexp_extract(F.col("html"), rf'"{key}"\s*:\s*"((?!")[^"\\]*+(?:\\.[^"\\]*+)*+)"', 1)
     return F.nullif(found, F.lit(""))

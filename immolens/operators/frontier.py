@@ -124,3 +124,36 @@ def good_pages(resolved: DataFrame) -> DataFrame:
         )
     )
     return states.filter(page_ads(F.col("state_json")).isNotNull()).select("url", "state_json")
+
+
+def crawl_completeness(seeds: DataFrame, sizes: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per seed: its total, its result pages, the usable ones, and the distinct listings on these.
+
+    ``coverage`` is the share of the total that was brought in. It can exceed 1,
+    as a search may change while it is crawled. Each page is parsed once, also
+    when several seeds share it.
+    """
+    found = resolved.filter(F.col("error").isNull()).dropDuplicates(["url"])
+    states = extract_page_state(found.withColumns({"fetched_at": F.lit(None).cast("timestamp"), "http_status": F.lit(200)}))
+    ids = F.transform(page_ads(F.col("state_json")), lambda ad: F.from_json(ad, "struct<list_id:bigint>")["list_id"])
+    listed = states.select("url", ids.alias("ids")).filter(F.col("ids").isNotNull())
+    counts = (
+        resolved.select("seed_url", "page_no", "url")
+        .join(listed, "url", "left")
+        .select("seed_url", "page_no", F.when(F.col("ids").isNotNull(), F.col("page_no")).alias("usable"), F.explode_outer("ids").alias("list_id"))
+        .groupBy("seed_url")
+        .agg(
+            F.countDistinct("page_no").alias("n_pages"),
+            F.countDistinct("usable").alias("n_usable"),
+            F.countDistinct("list_id").alias("n_listings"),
+        )
+    )
+    rows = (
+        seeds.select(F.col("url").alias("seed_url"))
+        .distinct()
+        .join(sizes.select("seed_url", "total"), "seed_url", "left")
+        .join(counts, "seed_url", "left")
+        .na.fill(0, ["n_pages", "n_usable", "n_listings"])
+    )
+    coverage = F.when(F.col("total") != 0, F.col("n_listings") / F.col("total"))
+    return rows.select("seed_url", "total", "n_pages", "n_usable", "n_listings", coverage.alias("coverage"))

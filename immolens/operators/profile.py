@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immolens.operators.attributes import explode_attributes
+from immolens.functions import first_attribute
+from immolens.operators.attributes import HOUSE_OR_FLAT, RENTALS_CATEGORY, SALES_CATEGORY, explode_attributes, price_per_square
+from immolens.operators.history import latest_versions
+from immolens.sources.tables import with_run_time
 
 # Attribute keys whose codes and labels the analysts asked to see.
 DOMAIN_KEYS = ["real_estate_type", "fai_included", "energy_rate"]
@@ -103,3 +106,45 @@ def rent_per_square_by_department(rows: DataFrame) -> DataFrame:
         F.min("price_per_square").alias("min_price_per_square"),
         F.max("price_per_square").alias("max_price_per_square"),
     )
+
+
+def priced_places(log: DataFrame, place: str) -> DataFrame:
+    """The log narrowed to price per m², one ``location`` field, category and property type.
+
+    The order of the columns decides between payloads that tie as latest.
+    """
+    estate = first_attribute("real_estate_type")["value_label"].alias("estate")
+    rows = price_per_square(log, "part", "index_date", F.col(f"location.{place}").alias(place), "category_id", estate)
+    return rows.select("list_id", "part", "index_date", "price_per_square", place, "category_id", "estate")
+
+
+def _priced_homes(rows: DataFrame, place: str) -> DataFrame:
+    return rows.filter(F.col("estate").isin(*HOUSE_OR_FLAT)).dropna(subset=[place, "price_per_square"])
+
+
+def gross_rental_yield(log: DataFrame) -> DataFrame:
+    """A year's rent of houses and flats relative to their sale price, per postcode that has both."""
+    latest = latest_versions(priced_places(log, "zipcode"), ["price_per_square", "zipcode", "category_id", "estate"])
+    rental, sale = F.col("category_id") == RENTALS_CATEGORY, F.col("category_id") == SALES_CATEGORY
+    per_square = F.col("price_per_square")
+    zipcodes = _priced_homes(latest, "zipcode").groupBy("zipcode").agg(
+        F.count_if(rental).alias("n_rentals"),
+        F.count_if(sale).alias("n_sales"),
+        F.avg(F.when(rental, per_square)).alias("avg_rent_per_square"),
+        F.avg(F.when(sale, per_square)).alias("avg_sale_per_square"),
+    )
+    sold = F.nullif("avg_sale_per_square", F.lit(0.0))
+    return zipcodes.filter("n_rentals > 0 AND n_sales > 0").withColumn(
+        "gross_yield", 12 * F.col("avg_rent_per_square") / sold
+    )
+
+
+def rent_trend(log: DataFrame) -> DataFrame:
+    """Mean asked rent per m² of houses and flats in each run and department; a listing counts once a run."""
+    rows = with_run_time(priced_places(log.filter(F.col("list_id").isNotNull()), "department_id"), "run_time")
+    carried = F.struct("index_date", "price_per_square", "department_id", "category_id", "estate")
+    shown = rows.groupBy("run_time", "list_id").agg(F.max(carried).alias("shown")).select("run_time", "shown.*")
+    rentals = _priced_homes(shown, "department_id").filter(F.col("category_id") == RENTALS_CATEGORY)
+    return rentals.groupBy("run_time", "department_id").agg(
+        F.count("*").alias("n_listings"), F.avg("price_per_square").alias("avg_price_per_square")
+    )

@@ -97,3 +97,30 @@ def split_page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_output_dir(spark, "resolved")
     FR.resolve_pages(FR.expand_pagination(sizes), read_table(spark, tables_dir, "page_archive")).write.parquet(path)
     return FR.page_errors(seeds, sizes, spark.read.parquet(path))
+
+
+def crawl_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each saved search's result the archived pages hold."""
+    seeds, sizes = seed_sizes(spark, tables_dir)
+    resolved = FR.resolve_pages(FR.expand_pagination(sizes), read_table(spark, tables_dir, "page_archive"))
+    return FR.crawl_completeness(seeds, sizes, resolved)
+
+
+CRAWL_COMPLETENESS_SQL = (
+    RESOLVED_CTE
+    + f""",
+shown AS (SELECT seed_url, page_no, {STATE_SQL} AS state_json FROM resolved WHERE error IS NULL),
+ads AS (SELECT seed_url, page_no, json_extract(state_json, '$.adSearch.data.ads') AS ads FROM shown
+        WHERE json_valid(state_json) AND json_type(state_json, '$.adSearch.data.ads') = 'ARRAY'),
+ids AS (SELECT seed_url, unnest(json_extract(ads, '$[*].list_id')) AS id FROM ads),
+listed AS (SELECT seed_url, count(DISTINCT CASE WHEN json_type(id) IN ('BIGINT', 'UBIGINT') THEN id::VARCHAR END) AS n
+           FROM ids GROUP BY seed_url)
+SELECT s.url AS seed_url, z.total, coalesce(f.n, 0) AS n_pages, coalesce(a.n, 0) AS n_usable,
+  coalesce(l.n, 0) AS n_listings, CASE WHEN z.total <> 0 THEN coalesce(l.n, 0)::DOUBLE / z.total END AS coverage
+FROM seeds s
+LEFT JOIN sz z ON z.seed_url = s.url
+LEFT JOIN (SELECT seed_url, count(*) AS n FROM frontier GROUP BY seed_url) f ON f.seed_url = s.url
+LEFT JOIN (SELECT seed_url, count(*) AS n FROM ads GROUP BY seed_url) a ON a.seed_url = s.url
+LEFT JOIN listed l ON l.seed_url = s.url
+"""
+)

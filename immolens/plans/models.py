@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +13,18 @@ from pyspark.sql import functions as F
 from immolens.models import features as MF
 from immolens.models import price as MP
 from immolens.operators import attributes as A
+from immolens.operators import history as H
 from immolens.plans.attributes import latest_for_training, training_set
+from immolens.plans.snapshots import new_run_rows
 from immolens.plans.sqlparts import TRAINING_CTE
 from immolens.session import new_output_dir, shared_root
 
 # Parameter of the vector indexer: positions with at most this many values are categories.
 MAX_CATEGORIES = 1500
 
+# Departments whose models are fitted at the same time.
+FITS_AT_ONCE = 4
+
 
 def model_path(spark: SparkSession, name: str = "rent-full-linear") -> str:
     """Where the refitted rent model is saved (overwritten by each refit)."""
@@ -244,12 +253,104 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, saved: str) ->
     Segment rows keep a NULL price (they are scored, not trained on); rows with
     a NULL feature or a label unseen when fitting are skipped. Nothing is fitted.
     """
-    rows = A.fill_defaults(A.segment_rows(latest_for_training(spark, tables_dir)))
+    return _apply_saved(spark, latest_for_training(spark, tables_dir), saved)
+
+
+def _apply_saved(spark: SparkSession, latest: DataFrame, saved: str) -> DataFrame:
+    rows = A.fill_defaults(A.segment_rows(latest))
     complete = rows.na.drop(subset=MF.FULL_FEATURES)
-    return PipelineModel.load(saved).transform(complete).select("list_id", "price", "prediction")
+    return MP.load_model(spark, saved).transform(complete).select("list_id", "price", "prediction")
+
+
+def score_incoming_listings(spark: SparkSession, tables_dir: str, saved: str | None = None) -> DataFrame:
+    """The Paris house and flat rentals of the newest runs, priced by the saved rent model.
+
+    Nothing is fitted; without a saved model the job fails. ``residual`` is NULL
+    for a listing without a price. Only the incoming rows decide which version
+    of a listing is its latest.
+    """
+    incoming = new_run_rows(spark, tables_dir, new_output_dir(spark, "incoming"))
+    scored = _apply_saved(spark, H.latest_versions(incoming), saved or model_path(spark))
+    return scored.withColumn("residual", F.col("prediction") - F.col("price"))
 
 
 def score_latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current Paris house and flat rentals scored by a rent model fitted on the same tables and saved."""
     refit_and_save(spark, staged_training_set(spark, tables_dir))
     return score_with_saved_model(spark, tables_dir, model_path(spark))
+
+
+def _staged_country(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of every department, written once and read back."""
+    path = new_output_dir(spark, "country-training-rows")
+    # Inside a struct, an unknown department does not make the row incomplete.
+    place = F.struct("location.department_id").alias("place")
+    A.build_training_set(latest_for_training(spark, tables_dir), place, department=None).write.parquet(path)
+    return MF.split_train_test(spark.read.parquet(path).select("*", "place.department_id").drop("place"))
+
+
+def _errors(scored: DataFrame, by: str) -> DataFrame:
+    error = F.col("rent") - F.col("price")
+    return scored.groupBy(by).agg(F.count("*").alias("n_scored"), F.sqrt(F.avg(error * error)).alias("rmse"))
+
+
+def rent_model_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reduced linear rent model fitted and evaluated for every department on its own rows.
+
+    The few departments are fitted side by side; their test rows are then scored
+    and summed up in one job. A department without training rows keeps its row.
+    """
+    train, test = (rows.where("department_id IS NOT NULL") for rows in _staged_country(spark, tables_dir))
+    variant = MP.REDUCED_LINEAR
+    known = MP.with_known_labels(test, train, variant.features, within=["department_id"])
+
+    @inheritable_thread_target(spark)
+    def scored(department: str) -> DataFrame:
+        own = F.col("department_id") == department
+        model = MP.fit_price_model(train.where(own), variant)
+        return MP.rent_scores(model, known.where(own), variant.label, ["department_id"])
+
+    means = train.groupBy("department_id").agg(F.count("*").alias("n_train"), F.avg("price").alias("mean_price"))
+    departments = [row.department_id for row in means.select("department_id").collect()]
+    results = spark.createDataFrame([], "list_id long, department_id string, price long, rent double")
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        for result in pool.map(scored, departments):
+            results = results.unionByName(result)
+
+    error = F.col("price") - F.col("mean_price")
+    baselines = (
+        test.select("department_id", "price")
+        .join(means.select("department_id", "mean_price"), "department_id", "left")
+        .groupBy("department_id")
+        .agg(F.count("*").alias("n_test"), F.sqrt(F.avg(error * error)).alias("baseline_rmse"))
+    )
+    report = means.join(baselines, "department_id", "full").join(_errors(results, "department_id"), "department_id", "left")
+    counts = [F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_train", "n_test", "n_scored")]
+    return report.select("department_id", *counts, "rmse", "baseline_rmse")
+
+
+def rent_model_whole_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reduced linear model over all departments, learned on rent and on rent per square metre.
+
+    Both errors are in euros of rent, so the two labels can be compared.
+    """
+    train, test = _staged_country(spark, tables_dir)
+    train = train.cache()
+    results = None
+    for label in ("price", "price_per_square"):
+        variant = replace(MP.REDUCED_LINEAR, label=label)
+        known = MP.with_known_labels(test, train, variant.features)
+        scored = MP.rent_scores(MP.fit_price_model(train, variant), known, label).withColumn("label", F.lit(label))
+        results = scored if results is None else results.unionByName(scored)
+
+    error = F.col("price") - train.agg(F.avg("price")).scalar()
+    tested = test.agg(F.count("*").alias("n_test"), F.sqrt(F.avg(error * error)).alias("baseline_rmse"))
+    labels = spark.createDataFrame([("price",), ("price_per_square",)], "label string")
+    return labels.join(_errors(results, "label"), "label", "left").select(
+        "label",
+        train.agg(F.count("*")).scalar().alias("n_train"),
+        tested.select("n_test").scalar().alias("n_test"),
+        F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"),
+        "rmse",
+        tested.select("baseline_rmse").scalar().alias("baseline_rmse"),
+    )

@@ -129,6 +129,11 @@ SELECT url, fetched_at, {_pattern_sql()} FROM usable WHERE ends_with(url, '.htm/
 """
 
 
+def extract_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The title of each usable result and detail page."""
+    return X.extract_titles(_archive(spark, tables_dir))
+
+
 def normalize_detail_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed price, publication date, rooms and area of each detail page."""
     return X.normalize_details(X.extract_detail_fields(_archive(spark, tables_dir)))

@@ -11,7 +11,7 @@ from immolens.operators import profile as P
 from immolens.operators import attributes as A
 from immolens.plans.attributes import latest_for_training, training_set
 from immolens.plans.history import consolidated_versions
-from immolens.plans.sqlparts import TRAINING_CTE, VERSIONS_CTE, first_attr, latest_cte, trunc_int
+from immolens.plans.sqlparts import RUN_AT, TRAINING_CTE, VERSIONS_CTE, first_attr, latest_cte, trunc_int
 from immolens.session import new_output_dir
 from immolens.sources.tables import read_listing_log
 
@@ -143,3 +143,52 @@ SELECT department_id, count(*) AS n, avg(pps) AS avg_price_per_square, min(pps)
   max(pps) AS max_price_per_square
 FROM p GROUP BY department_id
 """
+
+
+def _priced_places_sql(place: str) -> str:
+    return f"""
+areas AS (SELECT list_id, part, index_date, struct_extract(location, '{place}') AS {place}, category_id, price[1] AS price,
+            {first_attr('real_estate_type', 'value_label')} AS estate, {trunc_int(first_attr('square', 'value'))} AS square
+          FROM listing_log),
+places AS (SELECT list_id, part, index_date, {place}, category_id, estate,
+             CASE WHEN square <> 0 THEN price::DOUBLE / square END AS price_per_square
+           FROM areas)"""
+
+
+def gross_rental_yield_by_zipcode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a house or flat earns in rent a year relative to its sale price, by postcode."""
+    return P.gross_rental_yield(read_listing_log(spark, tables_dir))
+
+
+GROSS_RENTAL_YIELD_BY_ZIPCODE_SQL = f"""
+WITH {_priced_places_sql("zipcode")},
+{latest_cte("places", ["price_per_square", "zipcode", "category_id", "estate"])},
+z AS (SELECT zipcode, count(*) FILTER (WHERE category_id = '10') AS n_rentals,
+        count(*) FILTER (WHERE category_id = '9') AS n_sales,
+        avg(price_per_square) FILTER (WHERE category_id = '10') AS avg_rent_per_square,
+        avg(price_per_square) FILTER (WHERE category_id = '9') AS avg_sale_per_square
+      FROM latest
+      WHERE estate IN ('Maison', 'Appartement') AND zipcode IS NOT NULL AND price_per_square IS NOT NULL
+      GROUP BY zipcode)
+SELECT *, 12 * avg_rent_per_square / nullif(avg_sale_per_square, 0) AS gross_yield
+FROM z WHERE n_rentals > 0 AND n_sales > 0
+"""
+
+
+def rent_trend_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asked rent per m² of houses and flats from run to run in every department."""
+    return P.rent_trend(read_listing_log(spark, tables_dir))
+
+
+RENT_TREND_BY_DEPARTMENT_SQL = f"""
+WITH {_priced_places_sql("department_id")},
+shown AS (SELECT *, {RUN_AT} AS run_time FROM places WHERE list_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY run_time, list_id ORDER BY index_date DESC NULLS LAST,
+            price_per_square DESC NULLS LAST, department_id DESC NULLS LAST, category_id DESC NULLS LAST,
+            estate DESC NULLS LAST) = 1)
+SELECT run_time, department_id, count(*) AS n_listings, avg(price_per_square) AS avg_price_per_square
+FROM shown
+WHERE category_id = '10' AND estate IN ('Maison', 'Appartement') AND department_id IS NOT NULL
+  AND price_per_square IS NOT NULL
+GROUP BY run_time, department_id
+"""

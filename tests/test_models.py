@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -79,3 +80,34 @@ def test_vector_indexing_skips_unseen_values_only_when_asked(spark):
     indexed = MP.fit_price_model(train, MP.REDUCED_LINEAR, index_vector=1500)
     assert sorted(r.list_id for r in MP.score(plain, test).collect()) == [100, 101]
     assert [r.list_id for r in MP.score(indexed, test).collect()] == [100]
+
+
+def test_department_models_use_their_own_rows_and_agree_with_the_paris_model(spark):
+    d = tables_dir("sf0.01")
+    rows = {r.department_id: r for r in models.rent_model_by_department(spark, d).collect()}
+    paris = models.train_price_model_reduced_linear(spark, d).first()
+    assert len(rows) > 1 and None not in rows
+    assert (rows["75"].n_train, rows["75"].n_test, rows["75"].n_scored) == (paris.n_train, paris.n_test, paris.n_scored)
+    assert abs(rows["75"].baseline_rmse - paris.baseline_rmse) < 1e-6 and abs(rows["75"].rmse - paris.rmse) < 1e-3
+    for r in rows.values():
+        assert r.n_scored <= r.n_test and (r.rmse is None) == (r.n_train == 0 or r.n_scored == 0)
+        assert r.n_train < 50 or r.n_scored < 20 or r.rmse < r.baseline_rmse
+
+
+def test_country_model_beats_the_mean_rent_with_either_label(spark):
+    rows = models.rent_model_whole_country(spark, tables_dir("sf0.01")).collect()
+    assert sorted(r.label for r in rows) == ["price", "price_per_square"]
+    assert len({(r.n_train, r.n_test, r.n_scored, r.baseline_rmse) for r in rows}) == 1
+    assert all(0 < r.rmse < r.baseline_rmse for r in rows)
+
+
+def test_incoming_listings_are_scored_by_the_saved_model_alone(spark, tmp_path):
+    d = tables_dir("sf0.01")
+    with pytest.raises(FileNotFoundError, match="no saved rent model"):
+        models.score_incoming_listings(spark, d, str(tmp_path / "none"))
+    saved = str(tmp_path / "model")
+    MP.save_model(MP.fit_price_model(attributes.training_set(spark, d), MP.FULL_LINEAR), saved)
+    rows = models.score_incoming_listings(spark, d, saved).collect()
+    assert rows and len({r.list_id for r in rows}) == len(rows)
+    assert all((r.residual is None) == (r.price is None) for r in rows)
+    assert all(r.price is None or abs(r.prediction - r.price - r.residual) < 1e-9 for r in rows)

@@ -142,3 +142,16 @@ def test_a_very_long_quoted_value_is_read(spark):
     page = [("https://www.example.com/ventes/9.htm/", FETCHED, 200, f'<html><script>{{"city":"{long}"}}</script></html>')]
     rows = spark.createDataFrame(page, "url string, fetched_at timestamp, http_status int, html string")
     assert len(rows.select(X._json_string("city")).first()[0]) == len(long)
+
+
+def test_titles_are_decoded_and_only_elements_count(spark):
+    at = dt.datetime(2018, 10, 28, 1, 30, 0, 123456)
+    sources = {
+        "a": "<head><TITLE lang=fr>\n Deux  pi&egrave;ces &amp;\tcave </TITLE></head><title>second</title>",
+        "b": '<a title="a link">x</a>',
+        "c": "<title></title><p>text</p>",
+        "d": "<title>12\u00a0000 \u20ac</title>",
+    }
+    rows = [(url, at, 200, html) for url, html in sources.items()] + [("e", at, 404, "<title>gone</title>"), ("f", at, 200, "")]
+    found = {r.url: r.title for r in X.extract_titles(spark.createDataFrame(rows, PAGE_ARCHIVE)).collect()}
+    assert found == {"a": "Deux pi\u00e8ces & cave", "b": None, "c": "", "d": "12\u00a0000 \u20ac"}
