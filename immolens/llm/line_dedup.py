@@ -10,8 +10,6 @@ by line both ways, and the later run is removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +60,19 @@ def extend(later: np.ndarray, at: int, first: np.ndarray, first_at: int) -> tupl
     return start, at + (int(differ[0]) if len(differ) else ahead)
 
 
+def extend_all(places: list[dict[str, int]], later: np.ndarray, first: np.ndarray) -> list[dict[str, int]]:
+    """The distinct runs that ``later`` shares with ``first`` around matched places, given in order."""
+    runs, ends = [], {}
+    for place in places:
+        at, first_at = place["at"], place["first_at"]
+        # Places of one run lie equally far apart in both texts; the first of them finds all of it.
+        if at >= ends.get(at - first_at, 0):
+            start, end = extend(later, at, first, first_at)
+            ends[at - first_at] = end
+            runs.append({"start": start, "end": end})
+    return runs
+
+
 def find_repeats(
     documents: DataFrame,
     shortest: int = SHORTEST,
@@ -92,19 +103,21 @@ def find_repeats(
     firsts = grams.groupBy("gram").agg(F.min("place").alias("first"))
     later = grams.join(firsts, "gram").where("place > first").select("place.doc", "place.at", "first")
 
-    later = later.join(sketches.select("doc", "lines"), "doc").select("doc", "at", "lines", F.col("first.at").alias("first_at"), F.col("first.doc").alias("first"))
+    # One row per pair of documents, so that their lines meet once however many fingerprints they share.
+    pairs = later.groupBy("doc", F.col("first.doc").alias("first")).agg(
+        F.sort_array(F.collect_list(F.struct("at", F.col("first.at").alias("first_at")))).alias("places")
+    )
     sources = sketches.select(F.col("doc").alias("first"), F.col("lines").alias("first_lines"))
+    matched = pairs.join(sketches.select("doc", "lines"), "doc").join(sources, "first")
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [extend(*row) for row in zip(batch["lines"], batch["at"], batch["first_lines"], batch["first_at"])]
-            yield pd.DataFrame(found, columns=["start", "end"]).assign(row_key=batch["row_key"].to_numpy())
+    @F.pandas_udf("array<struct<start: int, end: int>>")
+    def runs(matches: pd.DataFrame) -> pd.Series:
+        return pd.Series([extend_all(*row) for row in matches.itertuples(index=False)])
 
-    matched = later.join(sources, "first").select("doc.row_key", "lines", "at", "first_lines", "first_at")
     return (
-        matched.mapInPandas(runs, "start int, end int, row_key string")
+        matched.select("doc.row_key", F.explode(runs(F.struct("places", "lines", "first_lines"))).alias("run"))
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+        .agg(F.collect_set("run").alias("runs"))
     )
 
 
