@@ -9,7 +9,7 @@ most. Both passes are DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.llm.documents import read_table, whole_text
@@ -27,6 +27,7 @@ def shuffle_into_shards(
     id_column: str = "doc_id",
     text_column: str = "text",
     bucket_bytes: int = BUCKET_BYTES,
+    place: Column | None = None,
 ) -> DataFrame:
     """All rows in a random order, dealt into ``shards`` of equal row counts.
 
@@ -36,14 +37,15 @@ def shuffle_into_shards(
 
     - The order depends on the seed and the rows, not on how files are split.
     - Empty tables give no rows; with fewer rows than shards, some stay empty.
-    - Rows that share id and text share a bucket, so few rows should repeat both;
-      each still gets a place of its own. NULL or repeated ids alone do not crowd.
+    - NULL or repeated ids do not crowd a bucket. Rows that repeat both id and text
+      do, unless ``place`` tells them apart, such as by where their source has them.
     - Every column type is allowed that Spark can sort, which leaves out maps.
     """
     size = F.octet_length(whole_text(text_column)).cast("long") + 8
     total = documents.agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")).first()
     buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), F.lit(buckets))
+    spread = [] if place is None else [place]
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column), *spread), F.lit(buckets))
 
     # One small row per bucket: how many rows come before it.
     counts = documents.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"))
@@ -83,7 +85,8 @@ def write_shards(shuffled: DataFrame, path: str) -> None:
 def shards_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written in 24 shuffled shards, and where each one is."""
     path = new_output_dir(spark, "shards")
-    write_shards(shuffle_into_shards(read_table(spark, tables_dir, "documents"), 24), path)
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    write_shards(shuffle_into_shards(read_table(spark, tables_dir, "documents"), 24, place=place), path)
     return spark.read.schema(WRITTEN).parquet(path).select(
         "row.doc_id",
         "size",
