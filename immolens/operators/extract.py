@@ -125,15 +125,20 @@ def select_every(pages: DataFrame, field: Field, key: list[str] = PAGE_KEY) -> D
     return _map_pages(pages, key, run, found)
 
 
+def state_total() -> Column:
+    """The search total that a page's embedded state names, 0 when absent."""
+    total = F.regexp_extract("html", TOTAL_PATTERN, 1)
+    return F.coalesce(F.nullif(total, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
+
+
 def extract_page_state(pages: DataFrame) -> DataFrame:
     """The search total (0 when absent) and the page-state JSON text of each usable page."""
     html = F.col("html")
-    total = F.regexp_extract(html, TOTAL_PATTERN, 1)
     state = F.when(html.rlike(STATE_PATTERN), strip_space(F.regexp_extract(html, STATE_PATTERN, 1)))
     return usable_pages(pages).select(
         "url",
         "fetched_at",
-        F.coalesce(F.nullif(total, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint")).alias("total"),
+        state_total().alias("total"),
         state.alias("state_json"),
     )
 
@@ -235,16 +240,18 @@ def normalize_details(fields: DataFrame) -> DataFrame:
     )
 
 
-def result_count_mismatches(counts: DataFrame, states: DataFrame) -> DataFrame:
-    """Pages whose visible count differs from the total of their embedded state."""
-    joined = counts.filter(F.col("total").isNotNull()).join(
-        states.filter(F.col("state_json").isNotNull()), PAGE_KEY
-    )
-    return joined.select(
-        "url",
-        "fetched_at",
-        counts["total"].alias("visible_total"),
-        states["total"].alias("state_total"),
-    ).filter(F.col("visible_total") != F.col("state_total")).withColumn(
-        "diff", F.col("visible_total") - F.col("state_total")
+def result_count_mismatches(pages: DataFrame) -> DataFrame:
+    """Pages whose visible count differs from the total of their embedded state.
+
+    The total travels along while the visible count is read, so the pages are
+    scanned once and those without a state are never parsed.
+    """
+    with_state = usable_pages(pages).filter(F.col("html").rlike(STATE_PATTERN))
+    totals = with_state.select(*PAGE_KEY, "html", state_total().alias("state_total"))
+    counts = select_fields(totals, [RESULT_COUNT], key=[*PAGE_KEY, "state_total"])
+    visible = parse_whole_number(F.col("total_text")).alias("visible_total")
+    return (
+        counts.select("url", "fetched_at", visible, "state_total")
+        .filter(F.col("visible_total") != F.col("state_total"))
+        .withColumn("diff", F.col("visible_total") - F.col("state_total"))
     )

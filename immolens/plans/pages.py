@@ -141,8 +141,7 @@ def normalize_detail_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def result_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result pages whose visible count disagrees with their embedded total."""
-    archive = _archive(spark, tables_dir)
-    return X.result_count_mismatches(X.extract_result_count(archive), X.extract_page_state(archive))
+    return X.result_count_mismatches(_archive(spark, tables_dir))
 
 
 RESULT_COUNT_MISMATCHES_SQL = f"""
