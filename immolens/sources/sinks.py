@@ -44,14 +44,20 @@ def read_consolidated_json(spark: SparkSession, path: str) -> DataFrame:
     return read_json(spark, path, CONSOLIDATED)
 
 
+def _replace_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [field.name for field in df.schema if isinstance(field.dataType, T.StringType)]
+    return df.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
+
+
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
     """Write CSV with a header; ``mode="error"`` refuses an existing target.
 
     Values are quoted when needed and quotes are doubled, so text with commas,
     quotes and newlines survives a multi-line read. NULL is written as ``\\N``
-    and the empty string as ``""``, so the two stay distinct; leading and
-    trailing spaces are kept.
+    and the empty string as ``""``, so the two stay distinct; a text that reads
+    ``\\N`` gets one more backslash. Leading and trailing spaces are kept.
     """
+    df = _replace_texts(df, r"^(\\+N)\z", r"\\$1")
     out = df.repartition(1) if single_file else df
     (
         out.write.mode(mode)
@@ -66,7 +72,7 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: b
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`export_csv`; a value that does not parse becomes NULL."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
@@ -77,6 +83,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return _replace_texts(rows, r"^\\(\\+N)\z", "$1")
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:

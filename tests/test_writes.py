@@ -127,3 +127,11 @@ def test_a_repeated_run_without_good_rows_replaces_its_old_ones(spark):
     sinks.append_snapshot(log_frame(spark, [listing(2, "other")]), path)
     sinks.append_snapshot(rows.limit(0), path, run)
     assert [r.list_id for r in sinks.read_snapshots(spark, path).collect()] == [2]
+
+
+def test_csv_tells_null_from_a_text_that_reads_like_its_mark(spark, tmp_path):
+    texts = [None, "", "\\N", "\\\\N", "\\N\n", "N", "a\\N"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    sinks.export_csv(rows, str(tmp_path / "csv"))
+    back = sinks.read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()
+    assert {r.id: r.text for r in back} == dict(enumerate(texts))
