@@ -11,6 +11,10 @@ from immolens.operators.extract import extract_page_state, page_ads
 from immolens.sources.tables import latest_usable_page
 
 
+# Result pages that are numbered at once.
+PAGES_PER_BLOCK = 10_000
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text parses as one JSON object."""
     return parse_only_object(text, "struct<_probe: string>").isNotNull()
@@ -51,9 +55,16 @@ def page_count() -> Column:
 
 
 def expand_pagination(sizes: DataFrame) -> DataFrame:
-    """Result-page URLs 1..ceil(total / page_size) of each seed; none when either is 0."""
-    n = page_count()
-    pages = sizes.select("seed_url", F.explode(F.when(n > 0, F.sequence(F.lit(1), n))).alias("page_no"))
+    """Result-page URLs 1..ceil(total / page_size) of each seed; none when either is 0.
+
+    Page numbers are made in blocks, so a huge total never becomes one huge array.
+    """
+    counted = sizes.select("seed_url", page_count().alias("n")).filter("n > 0")
+    blocks = counted.select("seed_url", "n", F.explode(F.expr(f"sequence(0, n - 1, {PAGES_PER_BLOCK})")).alias("before"))
+    last = F.least(F.col("n") - F.col("before"), F.lit(PAGES_PER_BLOCK))
+    pages = blocks.select("seed_url", "before", F.explode(F.sequence(F.lit(1), last)).alias("place")).select(
+        "seed_url", (F.col("before") + F.col("place")).alias("page_no")
+    )
     return pages.select("seed_url", "page_no", page_url(F.col("seed_url"), F.col("page_no")).alias("url"))
 
 

@@ -155,3 +155,11 @@ def test_titles_are_decoded_and_only_elements_count(spark):
     rows = [(url, at, 200, html) for url, html in sources.items()] + [("e", at, 404, "<title>gone</title>"), ("f", at, 200, "")]
     found = {r.url: r.title for r in X.extract_titles(spark.createDataFrame(rows, PAGE_ARCHIVE)).collect()}
     assert found == {"a": "Deux pi\u00e8ces & cave", "b": None, "c": "", "d": "12\u00a0000 \u20ac"}
+
+
+def test_a_search_of_many_pages_numbers_each_once(spark):
+    sizes = spark.createDataFrame([("https://s.example.com/?a=1", 25_001, 1), ("https://s.example.com/?a=2", 10_000, 1)], "seed_url string, total long, page_size long")
+    pages = FR.expand_pagination(sizes)
+    assert pages.schema["page_no"].dataType.simpleString() == "int"
+    counts = pages.groupBy("seed_url").agg(F.count("*"), F.countDistinct("page_no"), F.min("page_no"), F.max("page_no"))
+    assert sorted(tuple(r)[1:] for r in counts.collect()) == [(10_000, 10_000, 1, 10_000), (25_001, 25_001, 1, 25_001)]
