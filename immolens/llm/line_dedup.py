@@ -6,6 +6,10 @@ stretch's fingerprint. Equal stretches choose equal fingerprints, so a repeat of
 ``certain`` words is always found, while most lines are never looked up. Each
 fingerprint is joined to its first occurrence only, the match is extended line
 by line both ways, and the later run is removed.
+
+The first text with a fingerprint may share only part of what two later ones
+have in common. So the stretches of ``certain`` words around repeated
+fingerprints are joined to their own first occurrence in the same way.
 """
 
 from __future__ import annotations
@@ -51,6 +55,31 @@ def choose_fingerprints(lines: np.ndarray, words: np.ndarray, shortest: int, cer
     return chosen
 
 
+def stretches_around(
+    lines: np.ndarray, words: np.ndarray, repeated: np.ndarray, shortest: int, certain: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """First line and hash of the stretches that hold a gram which starts at one of the ``repeated`` lines, in order.
+
+    A stretch is the shortest one of ``certain`` words from a line onwards or back from it. Those
+    within a run of at least ``certain`` words cover all of its lines.
+    """
+    before = np.concatenate([[0], np.cumsum(words)])
+    onwards = np.searchsorted(before, before[:-1] + certain)
+    back = np.searchsorted(before, before[1:] - certain, side="right") - 1
+    places = np.arange(len(lines))
+    starts, ends = np.concatenate([places, back]), np.concatenate([onwards, places + 1])
+    within = (starts >= 0) & (ends <= len(lines))
+    starts, ends = np.unique(np.stack([starts[within], ends[within]]), axis=1)
+    gram_ends = np.append(np.searchsorted(before, before[repeated] + shortest), len(lines) + 1)
+    holds = gram_ends[np.searchsorted(repeated, starts)] <= ends
+    starts, ends = starts[holds], ends[holds]
+    # Sums of lines times powers of an odd number; a stretch's own powers start at its first line.
+    powers = np.cumprod(np.full(len(lines), MIX, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * powers)])
+    inverse = np.cumprod(np.full(len(lines), pow(MIX, -1, BITS + 1), np.uint64))
+    return starts, (sums[ends] - sums[starts]) * inverse[starts]
+
+
 def extend(later: np.ndarray, at: int, first: np.ndarray, first_at: int) -> tuple[int, int]:
     """The lines of ``later`` around ``at``, end exclusive, that equal those of ``first`` around ``first_at``."""
     back, ahead = min(at, first_at), min(len(later) - at, len(first) - first_at)
@@ -73,6 +102,12 @@ def extend_all(places: list[dict[str, int]], later: np.ndarray, first: np.ndarra
     return runs
 
 
+def with_first_place(grams: DataFrame) -> DataFrame:
+    """``place`` of each gram that occurs again, and ``first``, where it occurs first."""
+    firsts = grams.groupBy("gram").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return grams.join(firsts, "gram").select("place", "first")
+
+
 def find_repeats(
     documents: DataFrame,
     shortest: int = SHORTEST,
@@ -100,8 +135,20 @@ def find_repeats(
     choose = F.pandas_udf(winnow, "array<struct<at: int, gram: bigint>>")
     grams = sketches.select("doc", F.inline(choose(F.struct("lines", "words"))))
     grams = cut_lineage(grams.select("gram", F.struct("doc", "at").alias("place")))
-    firsts = grams.groupBy("gram").agg(F.min("place").alias("first"))
-    later = grams.join(firsts, "gram").where("place > first").select("place.doc", "place.at", "first")
+    repeated = with_first_place(grams)
+
+    @F.pandas_udf("array<struct<at: int, gram: bigint>>")
+    def surround(texts: pd.DataFrame) -> pd.Series:
+        found = []
+        for lines, words, places in texts.itertuples(index=False):
+            starts, hashes = stretches_around(lines.view(np.uint64), words, places, shortest, certain)
+            found.append([{"at": at, "gram": gram} for at, gram in zip(starts.tolist(), hashes.view(np.int64).tolist())])
+        return pd.Series(found)
+
+    around = repeated.groupBy("place.doc").agg(F.sort_array(F.collect_list("place.at")).alias("places")).join(sketches, "doc")
+    stretches = around.select("doc", F.inline(surround(F.struct("lines", "words", "places"))))
+    stretches = cut_lineage(stretches.select("gram", F.struct("doc", "at").alias("place")))
+    later = repeated.unionByName(with_first_place(stretches)).where("place > first").select("place.doc", "place.at", "first")
 
     # One row per pair of documents, so that their lines meet once however many fingerprints they share.
     pairs = later.groupBy("doc", F.col("first.doc").alias("first")).agg(
