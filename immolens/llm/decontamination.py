@@ -3,12 +3,13 @@
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by hash with those of the benchmark. A
 window counts only if its slots agree with the rest of the match: one value of
-the question stands for one value of the document throughout.
+the question stands for one value of the document throughout an occurrence.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -103,23 +104,48 @@ def _windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     return texts.mapInArrow(read, "key string, at int, window long, slots array<string>")
 
 
-def agreeing_windows(questions: list[list[str]], answers: list[list[str]], places: list[int]) -> int:
-    """How many places of a question are matched with slots that agree.
+def _agreeing(matches: list[tuple[int, int, list[str], list[str]]], offset: int | None) -> set[int]:
+    """The places of a question that are matched with slots that agree.
 
-    Each value of the question stands for the value it is most often matched with.
+    Each value of the question stands for the value it is most often matched with, nearest to
+    ``offset`` if there is one.
     """
     seen: dict[str, Counter] = defaultdict(Counter)
-    for question, answer in zip(questions, answers):
-        for value, other in zip(question, answer):
-            seen[value][other] += 1
+    nearest: dict[str, int] = {}
+    apart = [0 if offset is None else abs(match[0] - offset) for match in matches]
+    for i in sorted(range(len(matches)), key=apart.__getitem__):
+        for value, other in zip(*matches[i][2:]):
+            if nearest.setdefault(value, apart[i]) == apart[i]:
+                seen[value][other] += 1
     stands_for = {value: min(others, key=lambda o: (-others[o], o)) for value, others in seen.items()}
-    return len(
-        {
-            at
-            for question, answer, at in zip(questions, answers, places)
-            if all(stands_for[value] == other for value, other in zip(question, answer))
-        }
+    return {
+        place
+        for _, place, question, answer in matches
+        if all(stands_for[value] == other for value, other in zip(question, answer))
+    }
+
+
+def agreeing_windows(
+    questions: list[list[str]], answers: list[list[str]], places: list[int], offsets: list[int | None]
+) -> int:
+    """How many places of a question are matched with slots that agree, in the occurrence that has most.
+
+    An offset tells how much further on the document has a place than the question; matches of
+    one occurrence have about the same. Those without slots have none and agree with every occurrence.
+    """
+    always = {place for place, offset in zip(places, offsets) if offset is None}
+    matches = sorted(
+        (match for match in zip(offsets, places, questions, answers) if match[0] is not None), key=lambda match: match[:2]
     )
+    # A question whose parts lie far apart is one occurrence too.
+    best, most = len(always | _agreeing(matches, None)), len(set(places))
+    reach, at = max(places) - min(places) + WINDOW, [match[0] for match in matches]
+    for offset, _ in Counter(at).most_common():
+        if best == most:
+            break
+        near = matches[bisect_left(at, offset - reach) : bisect_right(at, offset + reach)]
+        best = max(best, len(always | _agreeing(near, offset)))
+    return best
 
 
 def find_leaks(
@@ -155,15 +181,16 @@ def find_leaks(
     agree = F.pandas_udf(
         lambda matches: matches.map(
             lambda rows: agreeing_windows(
-                [row["question"] for row in rows], [row["slots"] for row in rows], [row["place"] for row in rows]
+                *([row[name] for row in rows] for name in ("question", "slots", "place", "offset"))
             )
         ).astype("int64"),
         "long",
     )
+    offset = F.when(F.size("slots") > 0, F.col("at") - F.col("place")).alias("offset")
     return (
         found.join(asked, "window")
         .groupBy("key", "item", "windows")
-        .agg(F.collect_set(F.struct("place", "question", "slots")).alias("matches"))
+        .agg(F.collect_set(F.struct("place", "question", "slots", offset)).alias("matches"))
         .where(F.size(F.array_distinct(F.transform("matches", lambda m: m["place"]))) >= least_share * F.col("windows"))
         .withColumn("share", agree("matches") / F.col("windows"))
         .where(F.col("share") >= least_share)
