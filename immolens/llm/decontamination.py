@@ -4,6 +4,7 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by hash with those of the benchmark. A
 window counts only if its slots agree with the rest of the match: one value of
 the question stands for one value of the document throughout an occurrence.
+Questions of which the template says nothing are found by their plain words.
 """
 
 from __future__ import annotations
@@ -57,6 +58,23 @@ class _Words(dict):
 KNOWN = _Words()
 
 
+def _mix(hashes: np.ndarray, size: int, start: int = 0) -> np.ndarray:
+    """One hash for each window of ``size`` words; another ``start`` gives other hashes."""
+    mixed = np.full(len(hashes) - size + 1, start, np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ hashes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+def plain_windows(words: list[str], size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each window of the lower-cased words."""
+    if len(words) < size:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    mixed = _mix(np.array([xxhash.xxh64_intdigest(word.lower()) for word in words], np.uint64), size, start=1)
+    return np.arange(len(mixed)), mixed.view(np.int64)
+
+
 def template_windows(text: str, size: int = WINDOW) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """The words, whether each is a slot, and first word and hash of each telling window."""
     words = WORDS.findall(text)
@@ -67,31 +85,44 @@ def template_windows(text: str, size: int = WINDOW) -> tuple[list[str], np.ndarr
     measured = np.concatenate([[False], (kinds[1:] == 2) & (hashes[:-1] == NUMBER)])
     hashes[measured] = UNIT
     slots = (kinds == 1) | measured
-    mixed = np.zeros(len(words) - size + 1, np.uint64)
+    mixed = _mix(hashes, size)
     literals = np.zeros(len(mixed), np.int8)
     for i in range(size):
-        mixed = (mixed ^ hashes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(31)
         literals += ~slots[i : i + len(mixed)]
     telling = np.flatnonzero(literals >= LEAST_LITERALS)
     return words, slots, telling, mixed[telling].view(np.int64)
 
 
-def _windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """``key``, ``at``, ``window`` and slot values of the texts' windows, or of those in sorted ``wanted``."""
+def _windows(texts: DataFrame, plain: str, wanted: np.ndarray | None = None) -> DataFrame:
+    """``key``, ``at``, ``window`` and slot values of the texts' windows, or of those in sorted ``wanted``.
+
+    ``plain`` says which texts have plain windows, whose slots are NULL: "all", "none", or
+    "untold", those without a telling window.
+    """
+
+    def among(at: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if wanted is None or not len(window):
+            return at, window
+        found = wanted[np.minimum(np.searchsorted(wanted, window), len(wanted) - 1)] == window
+        return at[found], window[found]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places, hashes, slots = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 words, is_slot, at, window = template_windows(text)
-                if wanted is not None and len(window):
-                    found = wanted[np.minimum(np.searchsorted(wanted, window), len(wanted) - 1)] == window
-                    at, window = at[found], window[found]
+                also_plain = plain == "all" or plain == "untold" and not len(at)
+                at, window = among(at, window)
                 rows += [row] * len(at)
                 places.append(at)
                 hashes.append(window)
                 slots += [[words[j] for j in range(i, i + WINDOW) if is_slot[j]] for i in at.tolist()]
+                if also_plain:
+                    at, window = among(*plain_windows(words))
+                    rows += [row] * len(at)
+                    places.append(at)
+                    hashes.append(window)
+                    slots += [None] * len(at)
             if rows:
                 columns = {
                     "key": batch.column("key").take(pa.array(rows)),
@@ -162,17 +193,23 @@ def find_leaks(
     that agree, at least ``least_share``. ``benchmark`` has ``item_id`` and ``text``.
 
     - Items or documents of fewer than five words, NULL or empty ones match nothing.
+    - Items of which no five words in a row have two that are no number, name or unit, such as
+      titles and sums, are found only with the same words, in any case.
     - Rows that repeat id and text share a ``row_key``; repeated items are found each.
     - Without benchmark rows nothing is found.
     """
     items = cut_lineage(
-        _windows(benchmark.select(F.to_json(F.struct("item_id", F.md5(whole_text()))).alias("key"), whole_text().alias("text")).distinct())
+        _windows(benchmark.select(F.to_json(F.struct("item_id", F.md5(whole_text()))).alias("key"), whole_text().alias("text")).distinct(), "untold")
     )
     distinct = items.select("window").distinct()
     shipped = distinct.limit(most_shipped + 1).toPandas()["window"].to_numpy(np.int64)
     texts = documents.select(row_key(id_column, text_column).alias("key"), whole_text(text_column).alias("text"))
     # A benchmark beyond the bound is joined with all windows instead.
-    found = _windows(texts if len(shipped) else texts.limit(0), np.sort(shipped) if len(shipped) <= most_shipped else None)
+    found = _windows(
+        texts if len(shipped) else texts.limit(0),
+        "none" if items.where("slots IS NULL").isEmpty() else "all",
+        np.sort(shipped) if len(shipped) <= most_shipped else None,
+    )
 
     sizes = items.groupBy("key").agg(F.countDistinct("at").alias("windows"))
     asked = items.join(sizes, "key").select(
