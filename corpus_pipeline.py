@@ -19,9 +19,15 @@ from immolens.session import new_output_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any text in a language."""
+    """Drops documents without any text in a language.
+
+    If no document is labelled, no language can be learned, and every text with a letter stays.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return identify_language(rows, fit_languages(docs)).where(F.col("language.lang") != UNDETERMINED).select("row.*")
+    return identify_language(rows, model).where(F.col("language.lang") != UNDETERMINED).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -55,5 +55,13 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert docs.where("doc_id IS NULL").count() == 1
 
 
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    texts = [prose(1), "один текст", "12 % 34", "", None]
+    rows = [(i, text, None, "a", len(text or "")) for i, text in enumerate(texts)]
+    folder = write_tables(spark, str(tmp_path), rows)
+    docs = read_table(spark, folder, "documents")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()} == {0, 1}
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, str(tmp_path), [])).count() == 0
