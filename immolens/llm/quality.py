@@ -27,6 +27,8 @@ HASHED_TOKENS = 1 << 16
 TRAINING_DOCUMENTS = 20_000
 # What share of documents is taken to be good before any opinion is heard.
 USUALLY_GOOD = 0.85
+# Longer texts repeat more words by nature, so repetition is measured in equal blocks of at most this many words.
+BLOCK_WORDS = 300
 
 # Measure of a text, up to which value it speaks for a good one, if it ever does, and from which for a bad one.
 LABELLERS = {
@@ -92,10 +94,13 @@ def describe(text: str) -> tuple[list[int], np.ndarray]:
         bare += n * (own_symbols == len(word))
         long += n * (len(word) > 25)
     several = len(words) >= 20
+    blocks = -(-len(words) // BLOCK_WORDS)
+    ends = [len(words) * i // blocks for i in range(blocks + 1)]
+    distinct = sum(len(set(words[start:end])) for start, end in zip(ends, ends[1:])) if blocks > 1 else len(counts)
     measures = (
         symbols / len(text),
         capitals / max(1, letters) * several,
-        (1 - len(counts) / len(words)) * (0.5 if len(words) > 2000 else several),
+        (1 - distinct / len(words)) * several,
         1 - len(set(lines)) / len(lines),
         bare / len(words),
         sum(not SENTENCE_END.search(line[-20:]) for line in lines) / len(lines),

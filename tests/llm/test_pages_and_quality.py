@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from immolens.llm.articles import extract_articles, fit_articles
-from immolens.llm.quality import fit_quality, score_quality
+from immolens.llm.quality import LABELLERS, describe, fit_quality, score_quality
 
 WORDS = "some plain words stand here and say what an honest sentence would say about weather or trees".split()
 
@@ -25,6 +25,13 @@ def test_articles_come_without_what_surrounds_them(spark):
     assert [text for _, text in texts[60:]] == ["", "", ""]
 
 
+def test_repeated_words_speak_against_a_text_of_any_length():
+    vote = list(LABELLERS).index("repeated_words")
+    for n in (30, 500, 1999, 2001, 50_000):
+        varied = " ".join(f"word{i % 200}" for i in range(n))
+        assert describe("cheap pills " * n)[0][vote] == -1 and describe(varied)[0][vote] == 0
+
+
 def test_noise_scores_below_prose(spark):
     prose = [(i, "\n".join(sentence(i + k) for k in range(5))) for i in range(200)]
     noise = [(1000 + i, " ".join(f"{w}%%% $$$" for w in sentence(i, 40).split())) for i in range(30)]
