@@ -7,9 +7,17 @@ from html import unescape
 
 import numpy as np
 
+# A head up to its end tag, or its start tag alone if the body begins first; tags in scripts and comments begin nothing.
+HEAD_END = r"</head\s*>"
+HEAD_PARTS = "|".join(
+    rf"<{start}.*?(?:{end}|(?={HEAD_END})|\Z)"
+    for start, end in [("!--", "-->"), *((rf"{tag}\b", f"</{tag}") for tag in ("script", "style", "template", "noscript", "title"))]
+)
+HEAD = rf"<head\b[^>]*>(?:(?:[^<]++|{HEAD_PARTS}|<(?!body\b|/head\s*>))*+{HEAD_END})?+"
 # Everything that is no visible text, and each tag, in one pass over the source.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|{HEAD}|<title\b[^>]*>[^<]*(?:</title\s*>)?|<svg\b[^>]*/>"
+    r"|<(script|style|template|noscript|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -45,22 +53,44 @@ FEATURES = (
 
 
 class Page:
-    """A page's block elements in page order, parents first; element 0 is the page itself."""
+    """A page's block elements in page order, parents first; element 0 is the page itself.
+
+    Text outside any block element is a paragraph in a region of its own.
+    """
 
     def __init__(self, source: str):
         self.parents, self.tags, self.words, self.regions = [-1], [""], [frozenset()], [None]
         self.blocks: list[tuple[int, str]] = []
         self.linked, self.markup = [0], [0]
-        open_elements, links, run, at = [0], 0, [], 0
+        open_elements, links, run, at, loose = [0], 0, [], 0, False
 
         def end_block() -> None:
             if run and (text := " ".join(unescape("".join(run)).split())):
                 self.blocks.append((open_elements[-1], text))
             run.clear()
 
+        def open_element(tag: str, attributes: str = "") -> None:
+            self.parents.append(open_elements[-1])
+            open_elements.append(len(self.tags))
+            self.tags.append(tag)
+            named = " ".join(filter(None, sum(NAMED.findall(attributes), ()))).lower() if attributes else ""
+            self.words.append(frozenset(re.split(r"[^a-z]+", named)) if named else frozenset())
+            region = REGION.search(attributes) if attributes else None
+            self.regions.append(region and region[1])
+            self.linked.append(0)
+            self.markup.append(1)
+
+        def add_text(text: str) -> None:
+            nonlocal loose
+            if len(open_elements) == 1 and not text.isspace():
+                loose = True
+                for tag in ("body", "div", "p"):
+                    open_element(tag)
+            run.append(text)
+
         for found in MARKUP.finditer(source):
             if found.start() > at:
-                run.append(source[at : found.start()])
+                add_text(source[at : found.start()])
                 if links:
                     self.linked[open_elements[-1]] += found.start() - at
             at = found.end()
@@ -77,6 +107,9 @@ class Page:
                 run.append(" ")
                 continue
             end_block()
+            if loose:
+                del open_elements[1:]
+                loose = False
             links = 0
             if found[2]:
                 for i in range(len(open_elements) - 1, 0, -1):
@@ -88,16 +121,9 @@ class Page:
                 self.tags[open_elements[-1]] == "p" or self.tags[open_elements[-1]] in ENDS.get(tag, ())
             ):
                 open_elements.pop()
-            self.parents.append(open_elements[-1])
-            open_elements.append(len(self.tags))
-            self.tags.append(tag)
-            named = " ".join(filter(None, sum(NAMED.findall(found[4]), ()))).lower() if found[4] else ""
-            self.words.append(frozenset(re.split(r"[^a-z]+", named)) if named else frozenset())
-            region = REGION.search(found[4]) if found[4] else None
-            self.regions.append(region and region[1])
-            self.linked.append(0)
-            self.markup.append(1)
-        run.append(source[at:])
+            open_element(tag, found[4])
+        if at < len(source):
+            add_text(source[at:])
         end_block()
 
     def features(self) -> np.ndarray:

@@ -25,6 +25,26 @@ def test_articles_come_without_what_surrounds_them(spark):
     assert [text for _, text in texts[60:]] == ["", "", ""]
 
 
+def test_articles_are_found_in_loosely_written_pages(spark):
+    body = [sentence(i, 20) for i in range(4)]
+    article = f"<article>{''.join(f'<p>{text}</p>' for text in body)}</article>"
+    head = "<head><title>Name</title><script>var a = '<body>'</script><meta charset=utf-8>"
+    pages = [
+        f"<html>{head}<body>{article}</body></html>",
+        f"{head}{article}",
+        f"<html>{head}</head><body>{article}</body></html>",
+        f"<body><svg class=icon />{article}<svg><path d=''/></svg></body>",
+        " ".join(body),
+        f"<nav><a href=x>Home</a></nav>{' '.join(body[:2])} <b>{body[2]}</b> {body[3]}<footer>All rights</footer>",
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    paragraphs = [[" ".join(sentence(i + j + k, 20) for j in range(1 + (i + k) % 5)) for k in range(6)] for i in range(100)]
+    tidy = [("".join(f"<p>{text}</p>" for text in texts),) for texts in paragraphs]
+    trees = fit_articles(spark.createDataFrame(tidy, "html string"))
+    texts = {r.page_id: r.text for r in extract_articles(rows, trees).collect()}
+    assert texts == {i: ("\n" if i < 4 else " ").join(body) for i in range(len(pages))}
+
+
 def test_repeated_words_speak_against_a_text_of_any_length():
     vote = list(LABELLERS).index("repeated_words")
     for n in (30, 500, 1999, 2001, 50_000):
