@@ -1 +1,8 @@
 """Jobs that prepare documents and web pages as training data for language models."""
+
+import sys
+
+from immolens.functions.tasks import ship_by_value
+
+# Executors get the helpers of these jobs with each task, so they need no copy of the package.
+ship_by_value(sys.modules[__name__])

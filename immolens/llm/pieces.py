@@ -12,7 +12,6 @@ import heapq
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
@@ -220,9 +219,3 @@ class _Units(dict):
         if len(unit) < 100:
             self[unit] = packed
         return packed
-
-
-@lru_cache(maxsize=2)
-def load(model: bytes) -> PieceModel:
-    """The model, read once per worker process."""
-    return PieceModel(model)

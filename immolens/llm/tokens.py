@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.llm.documents import read_table, whole_text
-from immolens.llm.pieces import load
+from immolens.llm.pieces import PieceModel
 
 # Rows encoded before their tokens leave the Python worker, which bounds its memory.
 ROWS_AT_ONCE = 200
@@ -39,7 +39,7 @@ def encode_documents(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load(model)
+        pieces = PieceModel(model)
         for batch in batches:
             for rows in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
                 encoded = [pieces.encode(text) for text in rows.column("text").to_pylist()]
@@ -60,9 +60,10 @@ def decode_ids(ids: Column, model: bytes) -> Column:
     """The text of packed ids; NULL where there are none."""
 
     @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        pieces = load(model)
-        return packed.map(lambda ids: pieces.decode(np.frombuffer(ids, "<u4")), na_action="ignore")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pieces = PieceModel(model)
+        for packed in batches:
+            yield packed.map(lambda ids: pieces.decode(np.frombuffer(ids, "<u4")), na_action="ignore")
 
     return decode(ids)
 
