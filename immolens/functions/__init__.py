@@ -4,6 +4,7 @@ from immolens.functions.runtime import RUN_STAMP_PATTERN, run_id, run_time
 from immolens.functions.values import (
     enclose_json,
     first_attribute,
+    is_enclosed,
     parse_french_date,
     parse_only_object,
     parse_price_text,
@@ -19,6 +20,7 @@ __all__ = [
     "run_time",
     "enclose_json",
     "first_attribute",
+    "is_enclosed",
     "parse_french_date",
     "parse_only_object",
     "parse_price_text",

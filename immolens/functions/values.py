@@ -6,6 +6,8 @@ error, so one odd page cannot fail a run under ANSI mode.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,22 +51,35 @@ def truncated_int(text: str | Column) -> Column:
 def parse_only_object(text: str | Column, schema: str) -> Column:
     """A text parsed under ``schema`` if it is exactly one JSON object; NULL otherwise.
 
-    Spark's parser stops after the first value and ignores what follows. Inside
-    a list with a field after it, any further text is an error.
+    Spark's parser stops after the first value and ignores what follows, so the
+    text is parsed inside an object of its own; see :func:`is_enclosed`.
     """
     text = _col(text)
     parsed = F.from_json(
         enclose_json(text),
-        f"struct<only: array<{schema}>, end: int, _corrupt: string>",
+        f"struct<only: array<{schema}>, _corrupt: string>",
         {"columnNameOfCorruptRecord": "_corrupt"},
     )
-    whole = text.rlike(r"^\s*\{") & parsed["_corrupt"].isNull() & (parsed["end"] == 1) & (F.size(parsed["only"]) == 1)
+    whole = is_enclosed(text) & parsed["_corrupt"].isNull() & (F.size(parsed["only"]) == 1)
     return F.when(whole, F.get(parsed["only"], 0))
 
 
+# The field after an enclosed text. No text can know it and so close the object around itself.
+_END = f"end-{uuid.uuid4().hex}"
+
+
 def enclose_json(text: Column) -> Column:
-    """The text as the one entry of the list ``only``, before a field ``end`` of 1."""
-    return F.concat(F.lit('{"only":['), text, F.lit('],"end":1}'))
+    """The text as an entry of the list ``only``, before one last field."""
+    return F.concat(F.lit('{"only":['), text, F.lit(f'],"{_END}":1}}'))
+
+
+def is_enclosed(text: Column) -> Column:
+    """True when the text begins as an object and leaves the object put around it as it is.
+
+    A text that closes the list and goes on would end that object early or add fields to it.
+    """
+    keys = F.json_object_keys(enclose_json(text))
+    return F.coalesce(text.rlike(r"^\s*\{") & (keys == F.array(F.lit("only"), F.lit(_END))), F.lit(False))
 
 
 # A JSON escape of one character outside the Basic Multilingual Plane (a surrogate pair).

@@ -31,28 +31,20 @@ def distinct_versions(log: DataFrame) -> DataFrame:
     return log.select(*PAYLOAD_COLUMNS).distinct()
 
 
-def _payload_runs(log: DataFrame) -> DataFrame:
-    """Distinct (payload, run instant) pairs of listings with an id, grouped by listing.
+def version_seen_ranges(log: DataFrame) -> DataFrame:
+    """One row per distinct payload with the first and last run of that payload itself.
 
-    The distinct is a map-side-combined aggregate, so repeated rows and the
-    sponsored listing shrink before the first shuffle. The result is then
-    hash-partitioned by ``list_id``: every later grouping by payload (which
-    contains ``list_id``) or window by listing runs without another exchange.
+    One aggregate, combined before its only shuffle. The runs gathered for a
+    payload are at most all runs of the log.
     """
     return (
         with_run_time(log.filter(F.col("list_id").isNotNull()))
-        .select(*PAYLOAD_COLUMNS, "run_at")
-        .distinct()
-        .repartition("list_id")
-    )
-
-
-def version_seen_ranges(log: DataFrame) -> DataFrame:
-    """One row per distinct payload with the first and last run of that payload itself."""
-    return _payload_runs(log).groupBy(*PAYLOAD_COLUMNS).agg(
-        F.min("run_at").alias("version_first_seen"),
-        F.max("run_at").alias("version_last_seen"),
-        F.count("run_at").alias("n_runs"),
+        .groupBy(*PAYLOAD_COLUMNS)
+        .agg(
+            F.min("run_at").alias("version_first_seen"),
+            F.max("run_at").alias("version_last_seen"),
+            F.size(F.collect_set("run_at")).cast("bigint").alias("n_runs"),
+        )
     )
 
 

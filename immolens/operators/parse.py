@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immolens import schema as S
-from immolens.functions import enclose_json
+from immolens.functions import enclose_json, is_enclosed
 
 CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(
     [
         T.StructField("only", T.ArrayType(S.LISTING)),
-        T.StructField("end", T.IntegerType()),
         T.StructField(CORRUPT, T.StringType()),
     ]
 )
@@ -73,7 +72,7 @@ def _text_fields_ok(value: Column, dt: T.DataType) -> Column:
 
 def is_bad_text(text: Column, parsed: Column, probe: Column) -> Column:
     """True unless the text is one listing object whose fields all have their type."""
-    whole = (parsed["end"] == 1) & (F.size(parsed["only"]) == 1) & text.rlike(r"^\s*\{")
+    whole = is_enclosed(text) & (F.size(parsed["only"]) == 1)
     good = parsed[CORRUPT].isNull() & whole & F.coalesce(_text_fields_ok(probe, S.LISTING), F.lit(True))
     return ~F.coalesce(good, F.lit(False))
 

@@ -54,10 +54,10 @@ UNION ALL SELECT 'detail_records', count(*) FROM detail_records
 """
 
 
-def record_sightings(archive: DataFrame, sightings_path: str, run_date: str) -> None:
+def record_sightings(archive: DataFrame, sightings_path: str, run: str) -> None:
     """Append one ``(url, run date)`` per distinct detail link of the run's result pages."""
     links = X.extract_links(archive)
-    sinks.append_sightings(links.select(F.col("link").alias("url")), sightings_path, run_date)
+    sinks.append_sightings(links.select(F.col("link").alias("url")), sightings_path, run)
 
 
 def parse_detail_pages(pages: DataFrame) -> DataFrame:
@@ -104,18 +104,18 @@ def new_details(spark: SparkSession, archive: DataFrame, details: DataFrame, out
     return parse_detail_pages(pages), missing
 
 
-def append_new_details(spark: SparkSession, archive: DataFrame, details_path: str, run_date: str) -> DataFrame:
+def append_new_details(spark: SparkSession, archive: DataFrame, details_path: str, run: str) -> DataFrame:
     """Append the run's new details, as text, to the details table at ``details_path``; return the table."""
     out = new_output_dir(spark, "detail-append")
     details, missing = new_details(spark, archive, sinks.read_batches(spark, details_path, S.DETAIL_RECORDS), out)
     details.write.mode("overwrite").parquet(f"{out}/details")
     missing.write.mode("overwrite").parquet(f"{out}/errors")
-    sinks.append_details(D.details_as_text(spark.read.parquet(f"{out}/details")), details_path, run_date)
+    sinks.append_details(D.details_as_text(spark.read.parquet(f"{out}/details")), details_path, run)
     return sinks.read_batches(spark, details_path, S.DETAIL_RECORDS)
 
 
 def ingest_details_run(
-    spark: SparkSession, archive: DataFrame, sightings_path: str, details_path: str, run_date: str
+    spark: SparkSession, archive: DataFrame, sightings_path: str, details_path: str, run: str
 ) -> DataFrame:
     """One detail run: log sightings, parse new detail pages, append them, export the table as CSV.
 
@@ -129,8 +129,8 @@ def ingest_details_run(
     parsed = spark.read.parquet(f"{out}/details")
     missing.write.mode("overwrite").parquet(f"{out}/errors")
     links = spark.read.parquet(f"{out}/links")
-    sinks.append_sightings(links.select(F.col("link").alias("url")), sightings_path, run_date)
-    sinks.append_details(D.details_as_text(parsed), details_path, run_date)
+    sinks.append_sightings(links.select(F.col("link").alias("url")), sightings_path, run)
+    sinks.append_details(D.details_as_text(parsed), details_path, run)
     table = sinks.read_batches(spark, details_path, S.DETAIL_RECORDS)
     sinks.export_csv(table, f"{out}/details_csv", mode="overwrite")
     return parsed
@@ -166,7 +166,7 @@ def snapshot_run(spark: SparkSession, tables_dir: str, log_path: str, part: str)
     ads = FR.good_pages(resolved).select(F.explode(X.page_ads(F.col("state_json"))).alias("json"))
     good, bad = parse_raw_listings(spark, ads.withColumn("part", F.lit(part)), out)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    sinks.append_snapshot(good, log_path)
+    sinks.append_snapshot(good, log_path, part)
     versions = H.consolidate(sinks.read_snapshots(spark, log_path), keep="versions")
     sinks.export_json(versions, f"{out}/consolidated")
     return sinks.read_consolidated_json(spark, f"{out}/consolidated")

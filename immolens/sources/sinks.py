@@ -8,7 +8,7 @@ other run as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,16 +106,19 @@ def store_once(df: DataFrame, table: str, location: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
+def run_partition(part: str = "part") -> Column:
+    """A run's partition: its instant, or for a stamp that does not parse a negative number made from its text."""
+    return F.coalesce(run_id(part), -F.shiftrightunsigned(F.xxhash64(part), 1) - 1)
+
+
 def append_runs(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows stamped with their run (``part``) to a run-partitioned folder.
 
     Dynamic partition overwrite replaces exactly the runs present in ``df``; a
-    restarted or repeated run therefore never doubles, and other runs stay. A
-    stamp that does not parse gets a negative number made from its text.
+    restarted or repeated run therefore never doubles, and other runs stay.
     """
-    unparsed = -F.shiftrightunsigned(F.xxhash64("part"), 1) - 1
     (
-        df.withColumn(RUN_PARTITION, F.coalesce(run_id("part"), unparsed))
+        df.withColumn(RUN_PARTITION, run_partition())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_PARTITION)
@@ -124,21 +127,29 @@ def append_runs(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     )
 
 
-def append_snapshot(listings: DataFrame, path: str, run_ts: str | None = None) -> None:
+def append_snapshot(listings: DataFrame, path: str, run_ts: str | None = None, runs: DataFrame | None = None) -> None:
     """Append parsed listings to the snapshot log stored by run.
 
     With ``run_ts`` every row is stamped with that run; otherwise rows keep their own ``part``.
+    ``runs`` has the ``part`` of every run that was read, also of those without a good
+    row: such a run, when it is repeated, replaces what it stored before by nothing.
     """
+    spark = listings.sparkSession
     rows = listings if run_ts is None else listings.withColumn("part", F.lit(run_ts))
     rows = rows.select(*S.PAYLOAD_COLUMNS, "part")
     append_runs(rows, path)
-    if run_ts is not None and rows.isEmpty():
-        # A repeated run without good rows replaces what it stored before.
-        run = rows.sparkSession.range(1).select(run_id(F.lit(run_ts))).first()[0]
-        if run is not None:
-            rows.drop("part").withColumn("part", F.lit(run_ts)).write.mode("overwrite").parquet(
-                f"{path}/{RUN_PARTITION}={run}"
-            )
+    if run_ts is not None:
+        runs = spark.range(1).select(F.lit(run_ts).alias("part"))
+    if runs is not None:
+        read, stored = (df.select(run_partition().alias("run")).distinct() for df in (runs, rows))
+        for row in read.join(stored, "run", "left_anti").collect():
+            empty_partition(rows.drop("part"), f"{path}/{RUN_PARTITION}={row.run}")
+
+
+def empty_partition(rows: DataFrame, path: str) -> None:
+    """Leave the partition at ``path``, if there is one, without rows; ``rows`` gives its columns."""
+    if _table_exists(rows.sparkSession, path):
+        rows.limit(0).write.mode("overwrite").parquet(path)
 
 
 def snapshot_file_schema() -> T.StructType:
@@ -225,26 +236,38 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path).drop(BATCH)
 
 
-def batch_name(rows: DataFrame, run_date: str) -> str:
-    """A batch's name from its date and its rows.
+def batch_name(run: str) -> str:
+    """A run's batch, named by its stamp without the colons that a path cannot hold."""
+    return f"run-{run.replace(':', '')}"
 
-    A repeated run writes the same rows and so replaces its own batch; another
-    run on the same day has other rows and gets a batch of its own.
-    """
-    made_of = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-    n, total = rows.agg(F.count("*"), made_of).first()
-    return f"run-{run_date}-{n}-{int(total or 0) % 2**64:016x}"
 
+def run_date(run: str) -> Column:
+    """The local date of a run stamp."""
+    return F.to_date(F.lit(run[:10]))
 
-def append_sightings(urls: DataFrame, path: str, run_date: str) -> None:
-    """Record one ``(url, run date)`` per distinct URL of a run, once per run."""
-    rows = urls.select("url").distinct().withColumn("date_last_seen", F.to_date(F.lit(run_date)))
-    write_batch(rows, path, batch_name(rows, run_date))
 
+def append_sightings(urls: DataFrame, path: str, run: str) -> None:
+    """Record one ``(url, run date)`` per distinct URL of a run, once per run.
 
-def append_details(details: DataFrame, path: str, run_date: str) -> None:
-    """Append one run's detail rows, every value as text, dated with the run."""
-    rows = details.withColumn("date_record", F.to_date(F.lit(run_date))).select(
-        "url", "date_record", *S.DETAIL_TEXT_COLUMNS
-    )
-    write_batch(rows, path, batch_name(rows, run_date))
+    ``run`` is the run's stamp, or just its date where there is one run a day. A
+    repeated run replaces its own rows, whatever links it finds this time.
+    """
+    rows = urls.select("url").distinct().withColumn("date_last_seen", run_date(run))
+    write_batch(rows, path, batch_name(run))
+    if rows.isEmpty():
+        empty_partition(rows, f"{path}/{BATCH}={batch_name(run)}")
+
+
+def append_details(details: DataFrame, path: str, run: str) -> None:
+    """Append one run's detail rows, every value as text, dated with the run.
+
+    A repeated run keeps the rows it stored before and adds those of other URLs.
+    """
+    spark = details.sparkSession
+    rows = details.withColumn("date_record", run_date(run)).select("url", "date_record", *S.DETAIL_TEXT_COLUMNS)
+    batch = f"{path}/{BATCH}={batch_name(run)}"
+    if not _table_exists(spark, batch):
+        return write_batch(rows, path, batch_name(run))
+    stored = spark.read.schema(S.DETAIL_RECORDS).parquet(batch)
+    # Its own rows are read before they are replaced.
+    write_batch(stored.unionByName(rows.join(stored, "url", "left_anti")).checkpoint(), path, batch_name(run))

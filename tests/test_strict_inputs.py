@@ -17,6 +17,8 @@ from immolens.sources.tables import read_seeds_csv
 
 AFTER = ["", " ", "\n"]
 NOT_ONE = ["{1} x", '{1}{"a":2}', '{1},{"a":2}', '{1},"x":2', "[{1}]", "{1}]", "", " ", "null", "3", '{"list_id":1']
+# Texts that close the list put around them and open another, or repeat its name.
+NOT_ONE += ['{1}],"end":1,"x":[{}', '{1}],"only":[{1}', '{1}],"end":1}', '{1}]} {"only":[{1}']
 
 
 def test_a_text_must_be_exactly_one_object(spark):

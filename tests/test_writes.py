@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from immolens import schema as S
+from immolens.plans import snapshots
 from immolens.session import new_output_dir
 from immolens.sources import sinks
 from tests.builders import listing, log_frame
@@ -105,10 +106,11 @@ def test_saved_html_files_become_pages(spark, tmp_path):
 def test_a_second_run_on_one_day_keeps_the_first(spark):
     sightings, details = new_output_dir(spark, "sightings"), new_output_dir(spark, "details")
     texts = [f"'' AS {name}" for name in S.DETAIL_TEXT_COLUMNS]
-    for urls in (["u1", "u2"], ["u3"], ["u3"]):
+    for hour, urls in ((7, ["u1", "u2"]), (19, ["u3"]), (19, ["u3"])):
         rows = spark.createDataFrame([(u,) for u in urls], "url string")
-        sinks.append_sightings(rows, sightings, "2018-11-10")
-        sinks.append_details(rows.selectExpr("url", *texts), details, "2018-11-10")
+        run = f"2018-11-10T{hour:02}:00:00.000+0100"
+        sinks.append_sightings(rows, sightings, run)
+        sinks.append_details(rows.selectExpr("url", *texts), details, run)
     for path, schema in ((sightings, S.URL_SIGHTINGS), (details, S.DETAIL_RECORDS)):
         assert sorted(r.url for r in sinks.read_batches(spark, path, schema).collect()) == ["u1", "u2", "u3"]
 
@@ -135,3 +137,34 @@ def test_csv_tells_null_from_a_text_that_reads_like_its_mark(spark, tmp_path):
     sinks.export_csv(rows, str(tmp_path / "csv"))
     back = sinks.read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()
     assert {r.id: r.text for r in back} == dict(enumerate(texts))
+
+
+def test_a_repeated_run_with_other_links_has_each_link_once(spark):
+    sightings, details = new_output_dir(spark, "sightings"), new_output_dir(spark, "details")
+    texts = [f"'' AS {name}" for name in S.DETAIL_TEXT_COLUMNS]
+    morning, evening = "2018-11-10T07:00:00.000+0100", "2018-11-10T19:00:00.000+0100"
+    for run, urls in ((morning, "ab"), (morning, "abc"), (evening, "abc")):
+        rows = rows_of(spark, urls)
+        sinks.append_sightings(rows, sightings, run)
+        sinks.append_details(rows.selectExpr("url", *texts), details, run)
+    for path, schema in ((sightings, S.URL_SIGHTINGS), (details, S.DETAIL_RECORDS)):
+        rows = sinks.read_batches(spark, path, schema).collect()
+        assert sorted(r.url for r in rows) == list("aabbcc")
+        assert {r[1] for r in rows} == {dt.date(2018, 11, 10)}
+    sinks.append_sightings(rows_of(spark, ""), sightings, evening)
+    assert sorted(r.url for r in sinks.read_batches(spark, sightings, S.URL_SIGHTINGS).collect()) == list("abc")
+
+
+def rows_of(spark, urls: str):
+    return spark.createDataFrame([(u,) for u in urls], "url string")
+
+
+def test_a_repeated_run_whose_texts_are_all_bad_leaves_no_old_rows(spark, tmp_path):
+    # Listing texts made up for the test; the second reading of run 2 brings only a broken one.
+    run1, run2 = "2018-09-01T08:00:00.000+0200", "2018-09-04T08:00:00.000+0200"
+    log = new_output_dir(spark, "log")
+    for folder, text in (("first", '{"list_id":2}'), ("again", '{"list_id":')):
+        raw = spark.createDataFrame([(run1, '{"list_id":1}'), (run2, text)], S.LISTING_JSON)
+        raw.write.parquet(str(tmp_path / folder / "listing_json.parquet"))
+        rows = snapshots.append_new_runs(spark, str(tmp_path / folder), log)
+    assert [(r.part, r.list_id) for r in rows.collect()] == [(run1, 1)]
