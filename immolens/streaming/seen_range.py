@@ -39,7 +39,7 @@ def start_seen_range(
     log_path: str,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over a run-partitioned log folder; progress is kept in ``checkpoint``."""

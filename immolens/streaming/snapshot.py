@@ -50,7 +50,7 @@ def start_snapshot_append(
     log_path: str,
     quarantine_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     staging_path: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over a folder of raw ``(part, json)`` Parquet files; runs until caught up.
