@@ -5,6 +5,7 @@ Windows of template words are joined by hash with those of the benchmark. A
 window counts only if its slots agree with the rest of the match: one value of
 the question stands for one value of the document throughout an occurrence.
 Questions of which the template says nothing are found by their plain words.
+In scripts without spaces every character is a word.
 """
 
 from __future__ import annotations
@@ -29,7 +30,11 @@ LEAST_LITERALS = 2
 # Up to this many benchmark windows (8 bytes each) travel to the tasks, which then return only windows found there.
 MOST_SHIPPED = 4_000_000
 
-WORDS = re.compile(r"\d+(?:[.,:]\d+)*|[^\W\d_]+")
+# Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese characters, which no space parts.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"\d+(?:[.,:]\d+)*|[^\W\d_{UNSPACED}]+|[^\W\d_]")
+# Shorter questions are found only as a whole text; their words are too common elsewhere.
+LEAST_WORDS = 3
 UNITS = frozenset(
     "mm cm m km mg g kg t ml l s min h mph kmh inch inches foot feet yard yards mile miles ounce ounces pound pounds "
     "gram grams kilogram kilograms meter meters metre metres kilometer kilometers litre litres liter liters second "
@@ -69,9 +74,9 @@ def _mix(hashes: np.ndarray, size: int, start: int = 0) -> np.ndarray:
 
 def plain_windows(words: list[str], size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of each window of the lower-cased words."""
-    if len(words) < size:
+    if len(words) < size or size < LEAST_WORDS and len(words) != size:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    mixed = _mix(np.array([xxhash.xxh64_intdigest(word.lower()) for word in words], np.uint64), size, start=1)
+    mixed = _mix(np.array([xxhash.xxh64_intdigest(word.lower()) for word in words], np.uint64), size, start=size)
     return np.arange(len(mixed)), mixed.view(np.int64)
 
 
@@ -93,11 +98,12 @@ def template_windows(text: str, size: int = WINDOW) -> tuple[list[str], np.ndarr
     return words, slots, telling, mixed[telling].view(np.int64)
 
 
-def _windows(texts: DataFrame, plain: str, wanted: np.ndarray | None = None) -> DataFrame:
+def _windows(texts: DataFrame, plain: list[int] | None = None, wanted: np.ndarray | None = None) -> DataFrame:
     """``key``, ``at``, ``window`` and slot values of the texts' windows, or of those in sorted ``wanted``.
 
-    ``plain`` says which texts have plain windows, whose slots are NULL: "all", "none", or
-    "untold", those without a telling window.
+    ``plain`` has the sizes of the plain windows to add, whose slots are NULL. Without it, texts without
+    a telling window get plain ones, of all their words if they are fewer than a window. ``size`` is
+    that of a plain window, and 0 for others.
     """
 
     def among(at: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,31 +114,34 @@ def _windows(texts: DataFrame, plain: str, wanted: np.ndarray | None = None) ->
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, hashes, slots = [], [], [], []
+            rows, places, hashes, slots, sizes = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 words, is_slot, at, window = template_windows(text)
-                also_plain = plain == "all" or plain == "untold" and not len(at)
+                own = [] if len(at) or not words else [min(WINDOW, len(words))]
                 at, window = among(at, window)
                 rows += [row] * len(at)
                 places.append(at)
                 hashes.append(window)
                 slots += [[words[j] for j in range(i, i + WINDOW) if is_slot[j]] for i in at.tolist()]
-                if also_plain:
-                    at, window = among(*plain_windows(words))
+                sizes += [0] * len(at)
+                for size in own if plain is None else plain:
+                    at, window = among(*plain_windows(words, size))
                     rows += [row] * len(at)
                     places.append(at)
                     hashes.append(window)
                     slots += [None] * len(at)
+                    sizes += [size] * len(at)
             if rows:
                 columns = {
                     "key": batch.column("key").take(pa.array(rows)),
                     "at": pa.array(np.concatenate(places), pa.int32()),
                     "window": pa.array(np.concatenate(hashes), pa.int64()),
                     "slots": pa.array(slots, pa.list_(pa.string())),
+                    "size": pa.array(sizes, pa.int32()),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return texts.mapInArrow(read, "key string, at int, window long, slots array<string>")
+    return texts.mapInArrow(read, "key string, at int, window long, slots array<string>, size int")
 
 
 def _agreeing(matches: list[tuple[int, int, list[str], list[str]]], offset: int | None) -> set[int]:
@@ -192,14 +201,15 @@ def find_leaks(
     ``share`` is the part of the item's windows that the document has with slots
     that agree, at least ``least_share``. ``benchmark`` has ``item_id`` and ``text``.
 
-    - Items or documents of fewer than five words, NULL or empty ones match nothing.
+    - NULL and empty items and documents match nothing. Items of three or four words are found where
+      these stand in a row; those of one or two words only in a text that has no others.
     - Items of which no five words in a row have two that are no number, name or unit, such as
       titles and sums, are found only with the same words, in any case.
     - Rows that repeat id and text share a ``row_key``; repeated items are found each.
     - Without benchmark rows nothing is found.
     """
     items = cut_lineage(
-        _windows(benchmark.select(F.to_json(F.struct("item_id", F.md5(whole_text()))).alias("key"), whole_text().alias("text")).distinct(), "untold")
+        _windows(benchmark.select(F.to_json(F.struct("item_id", F.md5(whole_text()))).alias("key"), whole_text().alias("text")).distinct())
     )
     distinct = items.select("window").distinct()
     shipped = distinct.limit(most_shipped + 1).toPandas()["window"].to_numpy(np.int64)
@@ -207,7 +217,7 @@ def find_leaks(
     # A benchmark beyond the bound is joined with all windows instead.
     found = _windows(
         texts if len(shipped) else texts.limit(0),
-        "none" if items.where("slots IS NULL").isEmpty() else "all",
+        [row.size for row in items.where("size > 0").select("size").distinct().collect()],
         np.sort(shipped) if len(shipped) <= most_shipped else None,
     )
 

@@ -25,33 +25,39 @@ SHORTEST, CERTAIN = 25, 50
 MIX, BITS = 0x9E3779B97F4A7C15, 2**64 - 1
 
 
+def hash_runs(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of lines; equal runs have equal ones, wherever they stand."""
+    # Sums of lines times powers of an odd number; a run's own powers start at its first line.
+    powers = np.cumprod(np.full(len(lines), MIX, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * powers)])
+    inverse = np.cumprod(np.full(len(lines), pow(MIX, -1, BITS + 1), np.uint64))
+    return (sums[ends] - sums[starts]) * inverse[starts]
+
+
 def choose_fingerprints(lines: np.ndarray, words: np.ndarray, shortest: int, certain: int) -> dict[int, int]:
-    """First line and hash of the chosen grams of a text, given its lines' hashes and word counts."""
+    """First line and hash of the chosen grams of a text, given its lines' hashes and word counts.
+
+    Grams and stretches start at lines with words, so each has few of them however many blank lines it spans.
+    """
+    filled = np.flatnonzero(words)
+    if not len(filled):
+        return {}
     before = np.concatenate([[0], np.cumsum(words)])
-    # Past the last line of the gram, and of the stretch, that starts at each line.
-    gram_end = np.searchsorted(before, before[:-1] + shortest)
-    stretch_end = np.searchsorted(before, before[:-1] + certain)
+    # Past the last line of the gram, and of the stretch, that starts at each of these lines.
+    gram_end = np.searchsorted(before, before[filled] + shortest)
+    stretch_end = np.searchsorted(before, before[filled] + certain)
     # A text too short for a stretch is one by itself.
     stretch_end[0] = min(stretch_end[0], len(lines))
+    hashes = hash_runs(lines, filled, np.minimum(gram_end, len(lines))).tolist()
+    gram_end = gram_end.tolist()
     chosen: dict[int, int] = {}
-    hashes: dict[int, int] = {}
     for start in np.flatnonzero(stretch_end <= len(lines)).tolist():
-        if not words[start]:
-            continue
-        best = None
-        for i in range(start, stretch_end[start]):
-            if gram_end[i] > stretch_end[start]:
-                break
-            if i not in hashes:
-                mixed = 0
-                for line in lines[i : gram_end[i]].tolist():
-                    mixed = (mixed ^ line) * MIX & BITS
-                    mixed ^= mixed >> 29
-                hashes[i] = mixed
-            if best is None or hashes[i] < hashes[best]:
-                best = i
-        if best is not None:
-            chosen[best] = hashes[best]
+        last = start
+        while last < len(filled) and gram_end[last] <= stretch_end[start]:
+            last += 1
+        if last > start:
+            best = min(range(start, last), key=hashes.__getitem__)
+            chosen[int(filled[best])] = hashes[best]
     return chosen
 
 
@@ -73,11 +79,7 @@ def stretches_around(
     gram_ends = np.append(np.searchsorted(before, before[repeated] + shortest), len(lines) + 1)
     holds = gram_ends[np.searchsorted(repeated, starts)] <= ends
     starts, ends = starts[holds], ends[holds]
-    # Sums of lines times powers of an odd number; a stretch's own powers start at its first line.
-    powers = np.cumprod(np.full(len(lines), MIX, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * powers)])
-    inverse = np.cumprod(np.full(len(lines), pow(MIX, -1, BITS + 1), np.uint64))
-    return starts, (sums[ends] - sums[starts]) * inverse[starts]
+    return starts, hash_runs(lines, starts, ends)
 
 
 def extend(later: np.ndarray, at: int, first: np.ndarray, first_at: int) -> tuple[int, int]:

@@ -3,13 +3,13 @@
 Candidates are found by pattern. Counting each candidate's hash over the whole
 corpus then separates widely copied examples (a key from a tutorial stands in
 the texts of many owners) from live-looking credentials of a single owner.
-Everything is a DataFrame function: positions come from splitting a text at
-its matches and adding up lengths.
+Everything is a DataFrame function: places come from splitting a text at its
+matches and adding up lengths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolens.llm.documents import cut_lineage, read_table, row_key, whole_text
@@ -28,46 +28,55 @@ PATTERNS = {
 BASE_KINDS = ("assign", "access", "hex")
 SHORTEST_VALUE = 6
 
-SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
+def _hits(text: str, kind: int, pattern: str) -> Column:
+    """Each match with its place among those of its kind and the characters since the one before it."""
+    parts = F.arrays_zip(
+        F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
+    )
+    hits = F.transform(
+        parts,
+        lambda part, place: F.struct(
+            F.lit(kind).alias("kind"), place.alias("place"), F.char_length(part["between"]).alias("gap"), part["match"].alias("match")
+        ),
+    )
+    return F.filter(hits, lambda hit: hit["match"].isNotNull())
 
-def _spans(text: str, kind: int, found: str, pattern: str) -> Column:
-    """Start, kind, end (code points, end exclusive) and secret value of each match."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.col(found).alias("match"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["between"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        value = F.regexp_extract(part["match"], ASSIGNED, 2) if pattern == ASSIGNED else part["match"]
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    names = F.array(*[F.lit(kind) for kind in PATTERNS])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
-    none = F.array().cast(SPANS)
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(parts, begin, step, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, F.filter(spans, lambda s: F.length(s["value"]) >= SHORTEST_VALUE)).otherwise(none)
 
+def _count_kind(kind: int) -> Column:
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
 
-def _listed(spans: Column) -> Column:
-    """``kind:start:end`` of each span, by start and then kind, joined by commas."""
-    names = F.array(*[F.lit(kind) for kind in PATTERNS])
-    return F.array_join(
-        F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ","
-    )
 
+def find_spans(texts: DataFrame, owner: list[str]) -> DataFrame:
+    """The ``owner`` columns, ``start``, ``kind``, ``end`` and secret ``value`` of each span in ``text``.
 
-def _find(rows: DataFrame) -> DataFrame:
-    """Replaces ``text`` by ``base`` spans and the ``mixed`` spans that touch none of them."""
-    for kind, pattern in PATTERNS.items():
-        rows = rows.withColumn(f"{kind}_found", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    rows = rows.withColumns(
-        {kind: _spans("text", i, f"{kind}_found", pattern) for i, (kind, pattern) in enumerate(PATTERNS.items())}
+    Places are code points, the end exclusive. They are running sums over the
+    matches of a text, so a list of thousands of hashes costs no more than its length.
+    """
+    hits = texts.select(*owner, F.explode(F.concat(*[_hits("text", i, p) for i, p in enumerate(PATTERNS.values())])).alias("hit"))
+    hits = hits.select(*owner, "hit.*").repartition(*owner).distinct()
+    end = F.sum(F.col("gap") + F.char_length("match")).over(Window.partitionBy(*owner, "kind").orderBy("place"))
+    value = F.when(F.col("kind") == BASE_KINDS.index("assign"), F.regexp_extract("match", ASSIGNED, 2)).otherwise(F.col("match"))
+    spans = hits.withColumn("end", end.cast("int")).select(
+        *owner, (F.col("end") - F.char_length("match")).alias("start"), "kind", "end", value.alias("value")
     )
-    rows = rows.withColumn("base", F.concat(*BASE_KINDS))
-    apart = F.filter(
-        "mixed", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+    # A mixed word counts only if it touches no other span.
+    spans = spans.where(F.length("value") >= SHORTEST_VALUE)
+    base = F.col("kind") < len(BASE_KINDS)
+    # Both frames grow row by row; one from a row to the end would be summed up anew for each row.
+    in_order, backwards = (Window.partitionBy(*owner).orderBy(order) for order in ("start", F.desc("start")))
+    return (
+        spans.withColumn("before", F.max(F.when(base, F.col("end"))).over(in_order))
+        .withColumn("after", F.min(F.when(base, F.col("start"))).over(backwards))
+        .where(base | ~F.coalesce((F.col("before") > F.col("start")) | (F.col("after") < F.col("end")), F.lit(False)))
+        .drop("before", "after")
     )
-    return rows.withColumn("mixed", apart).drop("text", *[f"{kind}_found" for kind in PATTERNS])
 
 
 def scan_secrets(
@@ -91,40 +100,31 @@ def scan_secrets(
     - Rows that repeat id and text each get the same answer.
     - Only the named columns are read, so others may have any name.
     """
-    text = whole_text(text_column)
-    found = cut_lineage(
-        _find(
-            documents.select(
-                F.col(id_column).alias("doc_id"),
-                F.col(repository_column).alias("repository"),
-                F.col(owner_column).alias("owner"),
-                row_key(id_column, text_column).alias("row_key"),
-                text.alias("text"),
-            )
-        )
+    key = row_key(id_column, text_column).alias("row_key")
+    texts = documents.select(
+        key, F.col(repository_column).alias("repository"), F.col(owner_column).alias("owner"), whole_text(text_column).alias("text")
+    )
+    candidates = cut_lineage(
+        find_spans(texts, ["row_key", "repository", "owner"]).withColumn("secret", F.sha2("value", 256))
     )
-    candidates = found.select(
-        "row_key", "repository", "owner", F.explode(F.concat("base", "mixed")).alias("span")
-    ).withColumn("secret", F.sha2("span.value", 256))
     # Distinct pairs are counted before the shuffle, so a key copied everywhere stays small.
     spread = candidates.groupBy("secret").agg(
         F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories")
     )
-    judged = F.struct("span.start", "span.kind", "span.end", "span.value", "owners", "repositories")
+    judged = F.struct("start", "kind", "end", "value", "owners", "repositories")
     judged = (
         candidates.join(spread, "secret")
-        .where((F.col("span.kind") < len(BASE_KINDS)) | (F.col("owners") <= most_owners))
+        .where((F.col("kind") < len(BASE_KINDS)) | (F.col("owners") <= most_owners))
         .groupBy("row_key")
         .agg(F.array_sort(F.collect_set(judged)).alias("secrets"))
     )
+    result = documents.select(F.col(id_column).alias("doc_id"), key).join(judged, "row_key", "left")
+    result = result.withColumn("secrets", F.coalesce("secrets", F.array().cast(judged.schema["secrets"].dataType)))
     live = F.filter("secrets", lambda s: s["owners"] <= most_owners)
-    result = found.join(judged, "row_key", "left").withColumn(
-        "secrets", F.coalesce("secrets", F.array().cast(judged.schema["secrets"].dataType))
-    )
     return result.select(
         "doc_id",
-        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
-        _listed(F.col("base")).alias("base_spans"),
+        *[_count_kind(i).alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)],
+        _listed(F.filter("secrets", lambda s: s["kind"] < len(BASE_KINDS))).alias("base_spans"),
         _listed(F.col("secrets")).alias("spans"),
         F.size(live).cast("long").alias("n_live"),
         (F.size("secrets") - F.size(live)).cast("long").alias("n_copied"),
