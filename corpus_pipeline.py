@@ -19,7 +19,7 @@ from immolens.session import new_output_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any text in a language.
+    """Drops documents without any text in a language; those without a label get the language they are in.
 
     If no document is labelled, no language can be learned, and every text with a letter stays.
     """
@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return identify_language(rows, model).where(F.col("language.lang") != UNDETERMINED).select("row.*")
+    known = identify_language(rows, model).where(F.col("language.lang") != UNDETERMINED)
+    return known.select(F.col("row").withField("lang", F.coalesce("row.lang", "language.lang")).alias("row")).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
