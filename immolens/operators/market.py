@@ -202,7 +202,7 @@ def listing_survival(log: DataFrame) -> DataFrame:
     )
     # From here on there is one row per category and day.
     by_days = Window.partitionBy("category_id").orderBy("days")
-    later = by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    later = Window.partitionBy("category_id").orderBy(F.desc("days"))
     return (
         counts.withColumn("n_at_risk", F.sum(F.col("n_vanished") + F.col("n_online")).over(later))
         .withColumn("survival", F.product(1 - F.col("n_vanished") / F.col("n_at_risk")).over(by_days))
