@@ -33,6 +33,7 @@ MOST_SHIPPED = 4_000_000
 # Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese characters, which no space parts.
 UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORDS = re.compile(rf"\d+(?:[.,:]\d+)*|[^\W\d_{UNSPACED}]+|[^\W\d_]")
+SPACED_WORDS = re.compile(r"\d+(?:[.,:]\d+)*|[^\W\d_]+")
 # Shorter questions are found only as a whole text; their words are too common elsewhere.
 LEAST_WORDS = 3
 UNITS = frozenset(
@@ -43,20 +44,29 @@ UNITS = frozenset(
 NUMBER, NAME, UNIT = (xxhash.xxh64_intdigest(f"<{kind}>") for kind in ("number", "name", "unit"))
 
 
+def find_words(text: str) -> list[str]:
+    """Words and numbers; the simpler pattern says the same of Latin-1 texts, and sooner."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return WORDS.findall(text)
+    return SPACED_WORDS.findall(text)
+
+
 class _Words(dict):
-    """Template hash and kind of each word met: literal, slot, or a unit if a number goes before it."""
+    """Template hash of each word met, its kind in the last two bits: literal, slot, or a unit if a number goes before it."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
+    def __missing__(self, word: str) -> int:
         if len(self) > 200_000:
             self.clear()
         literal = xxhash.xxh64_intdigest(word.lower())
         if word[0].isdigit():
-            found = NUMBER, 1
+            found, kind = NUMBER, 1
         elif word.lower() in UNITS:
-            found = literal, 2
+            found, kind = literal, 2
         else:
-            found = (NAME, 1) if word[0].isupper() else (literal, 0)
-        self[word] = found
+            found, kind = (NAME, 1) if word[0].isupper() else (literal, 0)
+        self[word] = found = found & ~3 | kind
         return found
 
 
@@ -82,12 +92,13 @@ def plain_windows(words: list[str], size: int = WINDOW) -> tuple[np.ndarray, np.
 
 def template_windows(text: str, size: int = WINDOW) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """The words, whether each is a slot, and first word and hash of each telling window."""
-    words = WORDS.findall(text)
+    words = find_words(text)
     if len(words) < size:
         return words, np.zeros(len(words), bool), np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes, kinds = zip(*map(KNOWN.__getitem__, words))
-    hashes, kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
-    measured = np.concatenate([[False], (kinds[1:] == 2) & (hashes[:-1] == NUMBER)])
+    hashes = np.fromiter(map(KNOWN.__getitem__, words), np.uint64, len(words))
+    kinds = hashes & np.uint64(3)
+    hashes ^= kinds
+    measured = np.concatenate([[False], (kinds[1:] == 2) & (hashes[:-1] == NUMBER & ~3)])
     hashes[measured] = UNIT
     slots = (kinds == 1) | measured
     mixed = _mix(hashes, size)
