@@ -35,7 +35,8 @@ def shuffle_into_shards(
     (UTF-8 bytes of the text, none for NULL, plus 8), ``shard`` and ``slot``, the
     row's place in its shard from 0 without gaps.
 
-    - The order depends on the seed and the rows, not on how files are split.
+    - Which bucket a row goes to depends on the seed and the row alone. The order within
+      it also depends on the number of shuffle partitions.
     - Empty tables give no rows; with fewer rows than shards, some stay empty.
     - NULL or repeated ids do not crowd a bucket. Rows that repeat both id and text
       do, unless ``place`` tells them apart, such as by where their source has them.
