@@ -1,13 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
 A document's fingerprint has the majority bits of its shingles' hashes. Two
-documents are linked when few bits of their fingerprints differ. The distinct
-fingerprints are parted by their Hamming distance from vantage points: a tree
-fitted on a sample deals them out over shards, and each shard goes on parting
-its own. By the triangle inequality only fingerprints near a boundary can have
-a partner beyond it, and just those are looked up on the other side as well, so
-every close pair meets. A shard returns links that keep its groups together,
-never all pairs of a group.
+documents are linked when few bits of their fingerprints differ. Close ones agree
+in at least one of a few fixed parts of their bits, so the distinct fingerprints
+are dealt out by each part: a fixed number of copies at any size. Those that
+share a part are parted further by their Hamming distance from vantage points,
+over several shards if they are many, and then within each shard. By the
+triangle inequality only fingerprints near a boundary can have a partner beyond
+it, and just those are looked up on the other side as well, so every close pair
+meets. A shard returns links that keep its groups together, never all pairs of a
+group.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.llm.components import connected_components
@@ -164,31 +166,78 @@ def _thin_out(block: np.ndarray, home: np.ndarray, close: np.ndarray) -> Iterato
     yield home, labels
 
 
-def link_fingerprints(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values at most ``reach`` bits apart.
+def shared_parts(reach: int, fingerprint: str = "fingerprint") -> Column:
+    """Numbers of which two fingerprints at most ``reach`` bits apart have one in common.
+
+    The bits are cut into ``reach`` + 1 parts. Fewer differing bits than parts leave one part the same.
+    """
+    ends = [64 * i // (reach + 1) for i in range(reach + 2)]
+    parts = [
+        F.xxhash64(F.lit(start), F.shiftrightunsigned(F.shiftleft(F.col(fingerprint), 64 - end), 64 - end + start))
+        for start, end in zip(ends, ends[1:])
+    ]
+    return F.array(*parts)
 
-    The tree is fitted on about 64 fingerprints for each shard of ``shard_size``;
-    all fingerprints are dealt out and compared.
+
+def deal_fingerprints(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """``shard``, ``part``, ``fingerprint`` and ``guest``: every fingerprint once for each of its parts.
+
+    A part that more than ``shard_size`` fingerprints share is dealt out over
+    shards of its own by a vantage-point tree, fitted on about 64 of them for each shard.
     """
-    rows = fingerprints.count()
-    shards = -(-rows // shard_size)
-    share = min(1.0, SAMPLED_PER_SHARD * shards / max(1, rows))
-    sample = fingerprints.sample(share, seed=1).toPandas() if shards > 1 else pd.DataFrame({"fingerprint": []})
-    tree = fit_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), shards, reach)
+    dealt = fingerprints.select("fingerprint", F.explode(shared_parts(reach)).alias("part"))
+    sizes = dealt.groupBy("part").agg(F.count("*").alias("n"))
+    shards = max(1, -(-fingerprints.count() * (reach + 1) // shard_size))
+    small = dealt.withColumn("shard", F.pmod("part", F.lit(shards))).withColumn("guest", F.lit(False))
+    # At most reach + 1 in shard_size fingerprints can make a part this large.
+    large = sizes.where(F.col("n") > shard_size).toPandas()
+    if large.empty:
+        return small.select("shard", "part", "fingerprint", "guest")
+
+    crowded = F.broadcast(fingerprints.sparkSession.createDataFrame(large[["part"]], "part long"))
+    sample = dealt.join(crowded, "part").sample(min(1.0, SAMPLED_PER_SHARD / shard_size), seed=1).toPandas()
+    trees, first = {}, shards
+    for part, n in zip(large["part"], large["n"]):
+        points = sample.loc[sample["part"] == part, "fingerprint"].to_numpy(np.int64).view(np.uint64)
+        trees[part] = first, fit_tree(points, -(-n // shard_size), reach)
+        first += max(1, len(points))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for shard, points, guest in deal_out(batch["fingerprint"].to_numpy(np.int64).view(np.uint64), tree, reach):
-                yield pd.DataFrame({"shard": shard, "fingerprint": points.view(np.int64), "guest": guest})
+            for part, rows in batch.groupby("part"):
+                first, tree = trees[part]
+                for leaf, points, guest in deal_out(rows["fingerprint"].to_numpy(np.int64).view(np.uint64), tree, reach):
+                    yield pd.DataFrame({"shard": first + leaf, "part": part, "fingerprint": points.view(np.int64), "guest": guest})
+
+    parted = dealt.join(crowded, "part", "left_semi").mapInPandas(deal, "shard long, part long, fingerprint long, guest boolean")
+    return small.join(crowded, "part", "left_anti").select("shard", "part", "fingerprint", "guest").unionByName(parted)
+
+
+def link_fingerprints(fingerprints: DataFrame, reach: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values at most ``reach`` bits apart."""
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
-        points = shard["fingerprint"].to_numpy(np.int64).view(np.uint64)
+        shard = shard.sort_values("part")
+        points, guest = shard["fingerprint"].to_numpy(np.int64).view(np.uint64), shard["guest"].to_numpy()
         links = [np.empty((0, 2), np.uint64)]
-        links += [np.stack(pair, 1)[pair[0] != pair[1]] for pair in link_shard(points, shard["guest"].to_numpy(), reach)]
+        for start, end in whole_parts(shard["part"].to_numpy()):
+            for pair in link_shard(points[start:end], guest[start:end], reach):
+                links.append(np.stack(pair, 1)[pair[0] != pair[1]])
         return pd.DataFrame(np.concatenate(links).view(np.int64), columns=["a", "b"]).drop_duplicates()
 
-    dealt = fingerprints.mapInPandas(deal, "shard int, fingerprint long, guest boolean")
-    return dealt.groupBy("shard").applyInPandas(link, "a long, b long")
+    return deal_fingerprints(fingerprints, reach, shard_size).groupBy("shard").applyInPandas(link, "a long, b long")
+
+
+def whole_parts(parts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of sorted ``parts`` that are compared at once: many small parts, or one large one."""
+    ends = np.append(np.flatnonzero(np.diff(parts)) + 1, len(parts))
+    start = 0
+    while start < len(parts):
+        # The last end within reach, or else the end of the part that begins here.
+        last = np.searchsorted(ends, start + LEAF_SIZE, "right") - 1
+        end = ends[last] if last >= 0 and ends[last] > start else ends[last + 1]
+        yield start, end
+        start = end
 
 
 def group_near_copies(
