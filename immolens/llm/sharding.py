@@ -16,6 +16,8 @@ from immolens.llm.documents import read_table, whole_text
 from immolens.session import new_output_dir
 
 BUCKET_BYTES = 16 << 20
+# Tasks that buckets are dealt to; beyond this many, a task permutes several buckets one after another.
+MOST_TASKS = 20_000
 
 WRITTEN = "row struct<doc_id: bigint, text: string>, size bigint, slot bigint, shard int"
 
@@ -35,8 +37,8 @@ def shuffle_into_shards(
     (UTF-8 bytes of the text, none for NULL, plus 8), ``shard`` and ``slot``, the
     row's place in its shard from 0 without gaps.
 
-    - Which bucket a row goes to depends on the seed and the row alone. The order within
-      it also depends on the number of shuffle partitions.
+    - The order depends on the seed and the rows alone, not on how the input or the
+      session's shuffles are partitioned.
     - Empty tables give no rows; with fewer rows than shards, some stay empty.
     - NULL or repeated ids do not crowd a bucket. Rows that repeat both id and text
       do, unless ``place`` tells them apart, such as by where their source has them.
@@ -48,19 +50,26 @@ def shuffle_into_shards(
     spread = [] if place is None else [place]
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column), *spread), F.lit(buckets))
 
+    # Each bucket has a fixed task and a fixed turn in it, as the permutations of a task are drawn one after another.
+    tasks = min(buckets, MOST_TASKS)
+    task = F.floor(F.col("bucket") * tasks / buckets).cast("int").alias("task")
+
     # One small row per bucket: how many rows come before it.
     counts = documents.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"))
-    before = counts.selectExpr("bucket", "sum(n) OVER (ORDER BY bucket) - n AS before")
+    before = counts.select(task, "bucket", F.expr("sum(n) OVER (ORDER BY bucket) - n AS before"))
 
     row = F.struct(F.col(id_column).alias("id"), F.struct("*").alias("row"), size.alias("size"))
-    gathered = (
+    permuted = (
         documents.select(bucket.alias("bucket"), row.alias("item"))
-        .repartition("bucket")
-        .groupBy("bucket")
+        .select(task, "bucket", "item")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .sortWithinPartitions("bucket")
+        .select("task", "bucket", F.shuffle("items", seed).alias("items"))
     )
-    placed = gathered.join(before, "bucket").select(
-        "before", F.posexplode(F.shuffle("items", seed)).alias("place", "item")
+    placed = permuted.join(before.repartitionById(tasks, "task"), ["task", "bucket"]).select(
+        "before", F.posexplode("items").alias("place", "item")
     )
     at = F.col("before") + F.col("place")
     rows = F.lit(max(1, total["rows"])).cast("long")
