@@ -66,7 +66,7 @@ class Trees:
 
 
 def fit_articles(pages: DataFrame, html_column: str = "html", sampled_pages: int = SAMPLED_PAGES) -> Trees:
-    """Fits the trees on practice pages composed of at most ``sampled_pages`` real ones."""
+    """Fits the trees on practice pages composed of at most ``sampled_pages`` different real ones."""
 
     def practise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -77,7 +77,10 @@ def fit_articles(pages: DataFrame, html_column: str = "html", sampled_pages: int
                     yield pd.DataFrame({"features": list(page.features()), "label": np.array(page.labels(), float)})
 
     html = whole_text(html_column)
-    sample = pages.select(html.alias("html"), F.xxhash64(html).alias("seed")).orderBy("seed").limit(sampled_pages)
+    hashed = pages.select(html.alias("html"), F.xxhash64(html).alias("seed"))
+    # Hashes are chosen first, so that copies of a page take one place and no other page's source is moved.
+    chosen = hashed.select("seed").distinct().orderBy("seed").limit(sampled_pages)
+    sample = hashed.join(F.broadcast(chosen), "seed").groupBy("seed").agg(F.min("html").alias("html"))
     elements = cut_lineage(sample.mapInPandas(practise, "features array<double>, label double"))
     if elements.isEmpty():
         return Trees("")

@@ -18,7 +18,7 @@ HEAD = rf"<head\b[^>]*>(?:(?:[^<]++|{HEAD_PARTS}|<(?!body\b|/head\s*>))*+{HEAD_E
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|{HEAD}|<title\b[^>]*>[^<]*(?:</title\s*>)?|<svg\b[^>]*/>"
     r"|<(script|style|template|noscript|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

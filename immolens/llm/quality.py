@@ -40,8 +40,13 @@ LABELLERS = {
     "open_lines": (0.2, 0.6),
     "long_words": (0.02, 0.3),
 }
-LETTERS, DIGITS, SYMBOLS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+"), re.compile(r"[^\w.,;:'\"!?()-]")
-SENTENCE_END = re.compile(r"[.!?:\"')]\s*$")
+# Punctuation of prose in any script, and the marks among it that close a sentence or a quote.
+CLOSING = ".!?:\"')。．！？：」』）》】”’»…।؟"
+PUNCTUATION = CLOSING + ",;(-，、；「『（《【“‘«–—·¿¡،؛"
+LETTERS, DIGITS, SYMBOLS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+"), re.compile(rf"[^\w{re.escape(PUNCTUATION)}]")
+# Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which write words without spaces between them.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+ENDS = frozenset(CLOSING)
 
 
 def _token(text: str) -> int:
@@ -52,22 +57,30 @@ PLAIN_SHAPE = _token("shape a")
 
 
 class _Words(dict):
-    """Hashed word and shape, and the letters, capitals and symbols, of each word met."""
+    """Hashed tokens of each word met, its letters, capitals and symbols, and whether it is too long for a word.
 
-    def __missing__(self, word: str) -> tuple[int, int, int, int, int]:
+    Between spaces, scripts that do not part words have whole clauses. Their tokens are
+    single letters, and nothing is said about their length.
+    """
+
+    def __missing__(self, word: str) -> tuple[tuple[int, ...], int, int, int, bool]:
         if len(self) > 200_000:
             self.clear()
         if word.isalpha() and word.islower():
-            found = _token(word), PLAIN_SHAPE, len(word), 0, 0
+            found = (_token(word), PLAIN_SHAPE), len(word), 0, 0, len(word) > 25
         else:
-            letters = len(word) - len(LETTERS.sub("", word))
-            shape = ("A" if word.isupper() else "") + DIGITS.sub("0", LETTERS.sub("a", word[:200]))
+            unspaced = UNSPACED.search(word) is not None
+            if unspaced:
+                tokens = (*map(_token, set(word.lower())), PLAIN_SHAPE)
+            else:
+                shape = ("A" if word.isupper() else "") + DIGITS.sub("0", LETTERS.sub("a", word))
+                tokens = _token(word.lower()), _token(f"shape {shape}")
             found = (
-                _token(word.lower()),
-                _token(f"shape {shape}"),
-                letters,
+                tokens,
+                len(word) - len(LETTERS.sub("", word)),
                 0 if word.islower() else sum(map(str.isupper, word)),
                 len(SYMBOLS.findall(word)),
+                len(word) > 25 and not unspaced,
             )
         if len(word) < 100:
             self[word] = found
@@ -85,25 +98,23 @@ def describe(text: str) -> tuple[list[int], np.ndarray]:
     tokens, letters, capitals, symbols, bare, long = set(), 0, 0, 0, 0, 0
     counts = Counter(words)
     for word, n in counts.items():
-        token, shape, own_letters, own_capitals, own_symbols = KNOWN[word]
-        tokens.add(token)
-        tokens.add(shape)
+        own_tokens, own_letters, own_capitals, own_symbols, own_long = KNOWN[word]
+        tokens.update(own_tokens)
         letters += n * own_letters
         capitals += n * own_capitals
         symbols += n * own_symbols
         bare += n * (own_symbols == len(word))
-        long += n * (len(word) > 25)
-    several = len(words) >= 20
+        long += n * own_long
     blocks = -(-len(words) // BLOCK_WORDS)
     ends = [len(words) * i // blocks for i in range(blocks + 1)]
     distinct = sum(len(set(words[start:end])) for start, end in zip(ends, ends[1:])) if blocks > 1 else len(counts)
     measures = (
         symbols / len(text),
-        capitals / max(1, letters) * several,
-        (1 - distinct / len(words)) * several,
+        capitals / max(1, letters),
+        1 - distinct / len(words),
         1 - len(set(lines)) / len(lines),
         bare / len(words),
-        sum(not SENTENCE_END.search(line[-20:]) for line in lines) / len(lines),
+        sum(line.rstrip()[-1:] not in ENDS for line in lines) / len(lines),
         long / len(words),
     )
     votes = [-1 if m >= bad else int(m <= good) for m, (good, bad) in zip(measures, LABELLERS.values())]
@@ -146,7 +157,10 @@ class QualityScorer:
 def fit_quality(
     documents: DataFrame, text_column: str = "text", training_documents: int = TRAINING_DOCUMENTS
 ) -> QualityScorer:
-    """Fits the scorer on about ``training_documents``, chosen by a hash of their text."""
+    """Fits the scorer on at most about ``training_documents`` different texts, chosen by their hash.
+
+    A text counts as often as it occurs, but all its copies are one training row.
+    """
     texts = documents.select(whole_text(text_column).alias("text")).where("trim(text) <> ''")
     vote = F.pandas_udf(lambda texts: texts.map(lambda text: describe(text)[0]), "array<int>")
     joint = texts.groupBy(vote("text").alias("votes")).agg(F.count("*").alias("n")).toPandas()
@@ -162,10 +176,11 @@ def fit_quality(
 
     share = min(1.0, training_documents / int(joint["n"].sum()))
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = cut_lineage(chosen.select(example("text").alias("example")).select("example.*"))
+    different = chosen.groupBy("text").agg(F.count("*").alias("n"))
+    rows = cut_lineage(different.select(example("text").alias("example"), "n").select("example.*", "n"))
     # A doubtful document counts in part for either side.
-    sides = rows.selectExpr("features", "1.0 AS label", "good AS weight").unionByName(
-        rows.selectExpr("features", "0.0 AS label", "1 - good AS weight")
+    sides = rows.selectExpr("features", "1.0 AS label", "n * good AS weight").unionByName(
+        rows.selectExpr("features", "0.0 AS label", "n * (1 - good) AS weight")
     )
     model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=30).fit(sides.where("weight > 0.001"))
     return QualityScorer(model.coefficients.toArray(), model.intercept)

@@ -25,6 +25,16 @@ def test_articles_come_without_what_surrounds_them(spark):
     assert [text for _, text in texts[60:]] == ["", "", ""]
 
 
+def test_copies_of_one_page_take_one_place_in_the_sample(spark):
+    paragraphs = ["".join(f"<p>{sentence(i + k, 20)}</p>" for k in range(4)) for i in range(40)]
+    copies = [f"<p>{sentence(3, 40)}</p>"] * 500
+    different = spark.createDataFrame([(html,) for html in [*paragraphs, copies[0]]], "html string")
+    repeated = spark.createDataFrame([(html,) for html in [*paragraphs, *copies]], "html string")
+    assert extract_articles(repeated.selectExpr("1 AS page_id", "html"), fit_articles(repeated, sampled_pages=41)).exceptAll(
+        extract_articles(repeated.selectExpr("1 AS page_id", "html"), fit_articles(different, sampled_pages=41))
+    ).isEmpty()
+
+
 def test_articles_are_found_in_loosely_written_pages(spark):
     body = [sentence(i, 20) for i in range(4)]
     article = f"<article>{''.join(f'<p>{text}</p>' for text in body)}</article>"
@@ -52,6 +62,22 @@ def test_repeated_words_speak_against_a_text_of_any_length():
         assert describe("cheap pills " * n)[0][vote] == -1 and describe(varied)[0][vote] == 0
 
 
+def test_texts_are_judged_alike_in_short_and_in_scripts_without_spaces():
+    chinese = "北京是中华人民共和国的首都，也是全国的政治和文化中心，这座城市有三千多年的历史。\n每年春天，很多人来这里参观。"
+    assert -1 not in describe(chinese)[0] and -1 not in describe("“Short,” they said.")[0]
+    votes = dict(zip(LABELLERS, describe("BUY BUY BUY NOW BUY BUY")[0]))
+    assert votes["capitals"] == votes["repeated_words"] == -1
+    assert describe("x" * 26 + " and so on.")[0][-1] == 0 and describe("x" * 26)[0][-1] == -1
+
+
+def test_a_text_that_makes_up_a_third_of_all_documents_is_judged_like_others(spark):
+    texts = [sentence(i, 14 + i % 9) for i in range(60)]
+    noise = "%%% $$$ ### " * 10
+    rows = spark.createDataFrame([*enumerate(texts), *((100 + i, noise) for i in range(30))], "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in score_quality(rows, fit_quality(rows)).collect()}
+    assert sum(kept[i] for i in range(60)) >= 54 and not kept[100]
+
+
 def test_noise_scores_below_prose(spark):
     prose = [(i, "\n".join(sentence(i + k) for k in range(5))) for i in range(200)]
     noise = [(1000 + i, " ".join(f"{w}%%% $$$" for w in sentence(i, 40).split())) for i in range(30)]
