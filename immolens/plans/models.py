@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -22,9 +23,13 @@ from immolens.session import new_output_dir, shared_root
 # Parameter of the vector indexer: positions with at most this many values are categories.
 MAX_CATEGORIES = 1500
 
-# Departments whose models are fitted at the same time.
+# Models that are fitted at the same time.
 FITS_AT_ONCE = 4
 
+# The models that compete to price rents, and in how many parts the listings are held out in turn.
+RENT_MODELS = (MP.FULL_LINEAR, MP.REDUCED_LINEAR, MP.REDUCED_GBT)
+FOLDS = 5
+
 
 def model_path(spark: SparkSession, name: str = "rent-full-linear") -> str:
     """Where the refitted rent model is saved (overwritten by each refit)."""
@@ -240,6 +245,59 @@ def train_price_model_reduced_gbt(spark: SparkSession, tables_dir: str) -> DataF
     return _train_and_evaluate(spark, tables_dir, MP.REDUCED_GBT)
 
 
+def compare_price_models(
+    spark: SparkSession, rows: DataFrame, variants: tuple[MP.Variant, ...] = RENT_MODELS, folds: int = FOLDS
+) -> DataFrame:
+    """Cross-validated error of each variant, beside that of predicting the mean rent.
+
+    A listing's fold is its id modulo ``folds``; models fitted on the other folds
+    predict it. Only rows whose labels all occur in the other folds are scored, for
+    every variant alike. It is an error if there are none.
+    """
+    rows = rows.withColumn("fold", F.pmod("list_id", F.lit(folds))).cache()
+    sums = {r.fold: (r.total, r.n) for r in rows.groupBy("fold").agg(F.sum("price").alias("total"), F.count("*").alias("n")).collect()}
+    total, n_rows = (sum(values) for values in zip(*sums.values())) if sums else (0, 0)
+    tests = {}
+    for fold in sums:
+        others = rows.where(F.col("fold") != fold)
+        known = MP.with_known_labels(rows.where(F.col("fold") == fold), others, MF.FULL_FEATURES).cache()
+        if not known.isEmpty():
+            tests[fold] = others, known
+    if not tests:
+        raise ValueError("no listing can be scored: none shares its labels with another fold")
+
+    @inheritable_thread_target(spark)
+    def scored(task: tuple[MP.Variant, int]) -> DataFrame:
+        variant, fold = task
+        others, known = tests[fold]
+        mean = (total - sums[fold][0]) / (n_rows - sums[fold][1])
+        return MP.score(MP.fit_price_model(others, variant), known).select(
+            F.lit(variant.name).alias("model"), "residual", (F.col("price") - mean).alias("from_mean")
+        )
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        results = reduce(DataFrame.unionByName, pool.map(scored, [(v, fold) for v in variants for fold in tests]))
+    return results.groupBy("model").agg(
+        F.lit(n_rows).cast("long").alias("n_rows"),
+        F.count("*").alias("n_scored"),
+        F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
+        F.sqrt(F.avg(F.col("from_mean") * F.col("from_mean"))).alias("baseline_rmse"),
+    )
+
+
+def choose_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rent models compared on the same held-out listings; the best is refitted on all rows and saved.
+
+    Of equal errors the first name wins. The saved model is ``rent-chosen``, see :func:`model_path`.
+    """
+    rows = staged_training_set(spark, tables_dir).cache()
+    report = compare_price_models(spark, rows).cache()
+    best = report.orderBy("rmse", "model").first().model
+    variant = next(variant for variant in RENT_MODELS if variant.name == best)
+    MP.save_model(MP.fit_price_model(rows, variant), model_path(spark, "rent-chosen"))
+    return report.withColumn("chosen", F.col("model") == best)
+
+
 def refit_and_save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the refitted, saved and reloaded full linear model on every training row."""
     rows = staged_training_set(spark, tables_dir).cache()

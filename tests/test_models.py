@@ -111,3 +111,30 @@ def test_incoming_listings_are_scored_by_the_saved_model_alone(spark, tmp_path):
     assert rows and len({r.list_id for r in rows}) == len(rows)
     assert all((r.residual is None) == (r.price is None) for r in rows)
     assert all(r.price is None or abs(r.prediction - r.price - r.residual) < 1e-9 for r in rows)
+
+
+def test_the_model_with_the_least_error_is_chosen_and_saved(spark):
+    d = tables_dir("sf0.01")
+    report = {r.model: r for r in models.choose_price_model(spark, d).collect()}
+    rows = attributes.training_set(spark, d).collect()
+    labels = ("city_label", "real_estate_type", "furnished", "charges_included")
+    errors = []
+    for fold in range(5):
+        others = [r for r in rows if r.list_id % 5 != fold]
+        seen = {label: {r[label] for r in others} for label in labels}
+        known = [r for r in rows if r.list_id % 5 == fold and all(r[label] in seen[label] for label in labels)]
+        errors += [r.price - sum(o.price for o in others) / len(others) for r in known]
+    baseline = (sum(e * e for e in errors) / len(errors)) ** 0.5
+    assert set(report) == {"full_linear", "reduced_linear", "reduced_gbt"}
+    for r in report.values():
+        assert (r.n_rows, r.n_scored) == (len(rows), len(errors)) and abs(r.baseline_rmse - baseline) < 1e-6
+    (chosen,) = (r for r in report.values() if r.chosen)
+    assert chosen.rmse == min(r.rmse for r in report.values()) < baseline
+    assert PipelineModel.load(models.model_path(spark, "rent-chosen")).transform(attributes.training_set(spark, d)).count() == len(rows)
+
+
+def test_models_cannot_be_compared_without_common_labels(spark):
+    rows = _rows(spark, [(i, f"Zone {i}", 20, "Appartement", 1, "Meublé", "Oui", 500) for i in range(6)])
+    for few in (rows, rows.limit(0)):
+        with pytest.raises(ValueError, match="no listing can be scored"):
+            models.compare_price_models(spark, few)
