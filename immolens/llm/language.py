@@ -56,8 +56,18 @@ def count_triples(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "triple").agg(F.sum("n").alias("n"))
 
 
+def escape_chance(total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The chance of a byte that is new after a context met ``total`` times with ``kinds`` different bytes."""
+    return np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
+
+
 class LanguageModel:
-    """Code lengths in bits of every byte after every two bytes, for each language."""
+    """Code lengths in bits of every byte after every two bytes, for each language.
+
+    Lengths are kept for triples that some labelled text has. Others are summed from
+    the escape of their first two bytes and the length of their last two, so a
+    further language adds its own triples and not a table of all possible ones.
+    """
 
     def __init__(self, counts: pd.DataFrame):
         self.languages = sorted(counts["lang"].unique())
@@ -68,25 +78,53 @@ class LanguageModel:
         self.classes = np.zeros(SYMBOLS, np.int32)
         self.classes[used] = np.arange(1, len(used) + 1)
         self.symbols = size = len(used) + 1
-        self.bits = np.zeros((size**3, len(self.languages)), np.float32)
+        first, second, third = self.classes[triples].astype(np.int64)
+        known, row = np.unique((first * size + second) * size + third, return_inverse=True)
+        before, last_two = known // size, known % size**2
+        # Row 0 stands for triples that no language has, and in the escapes for contexts that none has.
+        self.triple_rows = np.zeros(size**3, np.int32)
+        self.triple_rows[known] = np.arange(1, len(known) + 1)
+        self.triple_bits = np.zeros((len(known) + 1, len(self.languages)), np.float32)
+        contexts_known = np.unique(before)
+        self.context_rows = np.zeros(size**2, np.int32)
+        self.context_rows[contexts_known] = np.arange(1, len(contexts_known) + 1)
+        self.escape_bits = np.zeros((len(contexts_known) + 1, len(self.languages)), np.float32)
+        self.pair_bits = np.zeros((size**2, len(self.languages)), np.float32)
         for i, lang in enumerate(self.languages):
             own = (counts["lang"] == lang).to_numpy()
-            seen = np.zeros((size, size, size))
-            np.add.at(seen, tuple(self.classes[triples[:, own]]), counts["n"].to_numpy()[own])
+            seen = np.bincount(row[own], counts["n"].to_numpy()[own], len(known))
+            pairs = np.bincount(last_two, seen, size**2).reshape(size, size)
             chance = np.full(size, 1 / size)
-            for order in (seen.sum((0, 1)), seen.sum(0), seen):
+            for order in (pairs.sum(0), pairs):
                 total, kinds = order.sum(-1, keepdims=True), (order > 0).sum(-1, keepdims=True)
                 # A byte new to the context costs its escape and then what the shorter context says.
-                escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-                chance = np.where(order > 0, order / np.maximum(total + kinds, 1), escape * chance)
-            self.bits[:, i] = -np.log2(chance).ravel()
+                chance = np.where(order > 0, order / np.maximum(total + kinds, 1), escape_chance(total, kinds) * chance)
+            shorter = chance.ravel()
+            total, kinds = np.bincount(before, seen, size**2), np.bincount(before, seen > 0, size**2)
+            escape = escape_chance(total, kinds)
+            whole = np.maximum(total + kinds, 1)[before]
+            self.triple_bits[1:, i] = -np.log2(np.where(seen > 0, seen / whole, escape[before] * shorter[last_two]))
+            self.escape_bits[1:, i] = -np.log2(escape[contexts_known])
+            self.pair_bits[:, i] = -np.log2(shorter)
+
+    def code_lengths(self, text: str) -> np.ndarray:
+        """How many bits the text takes in each language."""
+        found = contexts(text, self.classes, self.symbols)
+        length = np.zeros(len(self.languages))
+        for start in range(0, len(found), 100_000):
+            part = found[start : start + 100_000]
+            rows = self.triple_rows[part]
+            length += self.triple_bits[rows].sum(0, dtype=float)
+            new = part[rows == 0]
+            length += self.escape_bits[self.context_rows[new // self.symbols]].sum(0, dtype=float)
+            length += self.pair_bits[new % self.symbols**2].sum(0, dtype=float)
+        return length
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and its share among all of them, each weighed by its code length."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        found = contexts(text, self.classes, self.symbols)
-        length = sum(self.bits[found[i : i + 100_000]].sum(0, dtype=float) for i in range(0, len(found), 100_000))
+        length = self.code_lengths(text)
         best = int(np.argmin(length))
         return self.languages[best], float(1 / np.exp2(np.minimum(length[best] - length, 0)).sum())
 
