@@ -8,13 +8,16 @@ listings share the coordinates of their town.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immolens.functions import first_attribute, truncated_int
+from immolens.functions import first_attribute, places, truncated_int
+from immolens.functions.tasks import ship_by_value
 from immolens.operators.attributes import HOUSE_OR_FLAT, RENTALS_CATEGORY, first_price, price_per_square
 from immolens.operators.history import days_between, latest_versions
 from immolens.sources.tables import with_run_time
@@ -82,9 +85,10 @@ def comparable_rents_nearby(log: DataFrame, within_km: float = 0.5) -> DataFrame
     """Each rented house or flat with the median rent per square metre of the same type around it.
 
     Places become points in space and are dealt into cubes of twice the distance. A
-    home looks into the at most eight cubes that its surroundings reach, so the
-    date line and the poles need no rule of their own. Homes of one place, type and
-    rent are compared once and counted.
+    home is sent to the at most eight cubes that its surroundings reach, so the
+    date line and the poles need no rule of their own, and each cube holds all that
+    its own homes are compared with. Only homes are shuffled, never pairs of them.
+    Homes of one place, type and rent are compared once and counted.
     """
     latest = latest_versions(
         price_per_square(
@@ -116,30 +120,31 @@ def comparable_rents_nearby(log: DataFrame, within_km: float = 0.5) -> DataFrame
     )
     # A little more than the distance, so that rounding loses no cube.
     reach, side = within_km * 1.001, 2.002 * within_km
-    reached = kinds
+    met, lying = kinds, F.lit(True)
     for axis in "xyz":
         ends = [F.floor((F.col(axis) + shift) / side) for shift in (-reach, reach)]
-        reached = reached.withColumn(f"cube_{axis}", F.explode(F.array_distinct(F.array(*ends))))
-    lying = kinds.withColumns({f"cube_{axis}": F.floor(F.col(axis) / side) for axis in "xyz"})
-    here, there = reached.alias("here"), lying.alias("there")
-    half = [F.pow(F.sin((F.radians(f"here.{c}") - F.radians(f"there.{c}")) / 2), 2) for c in ("lat", "lng")]
-    arc = half[0] + F.cos(F.radians("here.lat")) * F.cos(F.radians("there.lat")) * half[1]
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(arc, F.lit(1.0))))
-    itself = F.lit(True)
-    for name in same:
-        itself &= F.col(f"here.{name}") == F.col(f"there.{name}")
-    keys = ["real_estate_type", "cube_x", "cube_y", "cube_z"]
-    nearby = (
-        here.join(there, [F.col(f"here.{key}") == F.col(f"there.{key}") for key in keys])
-        .where(distance <= within_km)
-        .select(
-            *[f"here.{name}" for name in same],
-            F.col("there.price_per_square").alias("rent"),
-            (F.col("there.n") - itself.cast("long")).alias("times"),
-        )
-        .where("times > 0")
-        .groupBy(*same)
-        .agg(F.sum("times").alias("n_comparables"), F.percentile("rent", 0.5, F.col("times")).alias("median_nearby"))
+        met = met.withColumn(f"cube_{axis}", F.explode(F.array_distinct(F.array(*ends))))
+        lying &= F.col(f"cube_{axis}") == F.floor(F.col(axis) / side)
+    cube = ["real_estate_type", "cube_x", "cube_y", "cube_z"]
+    whole_cube = Window.partitionBy(*cube)
+    shared = (
+        met.withColumn("lying", lying)
+        .withColumns({"n_met": F.sum("n").over(whole_cube), "any_lying": F.bool_or("lying").over(whole_cube)})
+        .where("any_lying AND n_met > 1")
+        .select(*cube, "lat", "lng", "price_per_square", "n", "x", "y", "z", "lying")
+    )
+    ship_by_value(places)
+    medians_around = places.medians_around
+    # The straight line through the earth between two places that far apart.
+    chord_km = 2 * EARTH_RADIUS_KM * math.sin(within_km / (2 * EARTH_RADIUS_KM))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        found = medians_around(rows, "price_per_square", chord_km)
+        return found.select([*same, "n_around", "median_around"]).rename_columns([*same, "n_comparables", "median_nearby"])
+
+    nearby = shared.groupBy(*cube).applyInArrow(
+        compare,
+        "real_estate_type string, lat double, lng double, price_per_square double, n_comparables long, median_nearby double",
     )
     ratio = F.when(F.col("median_nearby") != 0, F.col("price_per_square") / F.col("median_nearby"))
     return homes.join(nearby, same, "left").select(

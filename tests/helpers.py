@@ -35,3 +35,21 @@ def assert_same(df, con, sql: str) -> None:
     assert got == expected, (
         f"spark-only {list((got - expected).items())[:2]} sql-only {list((expected - got).items())[:2]}"
     )
+
+
+def bytes_shuffled(df) -> int:
+    """Run ``df`` and add up what its exchanges were given."""
+    df.collect()
+    total, waiting = 0, [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            total += node.metrics().get("dataSize").get().value()
+        children = node.children()
+        waiting += [children.apply(i) for i in range(children.size())]
+    return total

@@ -8,14 +8,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from immolens import schema as S
+from immolens.functions import places
 from immolens.operators import market as M
 from immolens.operators.json_fields import field_drift, fields_of
 from immolens.operators.run_sketches import add_run_sketches, distinct_between_runs
 from immolens.session import new_output_dir
 from immolens.streaming.unfetched_links import read_unfetched_links, start_unfetched_links
 from tests.builders import attr, listing, log_frame
+from tests.helpers import bytes_shuffled
 
 RUNS = [f"2018-09-{day:02}T08:00:00.000+0200" for day in range(1, 13)]
 BODY = S.LISTING_LOG.fieldNames().index("body")
@@ -53,6 +56,41 @@ def test_comparables_are_counted_across_the_date_line_and_at_one_place(spark):
     assert got == {1: (3, 20.0), 2: (3, 20.0), 3: (3, 20.0), 4: (3, 20.0), 5: (0, None), 6: (1, 25.0), 7: (1, 25.0)}
 
 
+def crowded_homes(n):
+    random.seed(5)
+    return [home(i, RUNS[0], price=(random.randrange(20, 60) * 40,), lat=48.85 + random.random() / 100, lng=2.35 + random.random() / 100) for i in range(n)]
+
+
+def test_comparables_of_a_crowded_town_equal_brute_force(spark):
+    rows = crowded_homes(150)
+    homes = {row[0]: (*(row[LOCATION][S.LOCATION.fieldNames().index(c)] for c in ("lat", "lng")), row[S.LISTING_LOG.fieldNames().index("price")][0] / 40) for row in rows}
+
+    def apart(a, b):
+        (lat, lng), (to_lat, to_lng) = (map(math.radians, x[:2]) for x in (a, b))
+        return 6371 * math.acos(min(1, math.sin(lat) * math.sin(to_lat) + math.cos(lat) * math.cos(to_lat) * math.cos(lng - to_lng)))
+
+    around = {i: [b[2] for j, b in homes.items() if i != j and apart(a, b) <= 0.5] for i, a in homes.items()}
+    got = {row.list_id: (row.n_comparables, row.median_nearby) for row in M.comparable_rents_nearby(log_frame(spark, rows)).collect()}
+    assert got == {i: (len(rents), float(np.median(rents)) if rents else None) for i, rents in around.items()}
+
+
+def test_homes_compared_in_many_blocks_give_the_same_medians(monkeypatch):
+    random.seed(6)
+    table = pa.table(
+        {name: [random.random() for _ in range(300)] for name in "xyz"}
+        | {"rent": [float(random.randrange(9)) for _ in range(300)], "n": [random.choice([1, 1, 3]) for _ in range(300)]}
+        | {"lying": [i % 3 > 0 for i in range(300)]}
+    )
+    whole = places.medians_around(table, "rent", 0.3)
+    monkeypatch.setattr(places, "PAIRS_AT_ONCE", 50)
+    assert whole.num_rows > 150 and places.medians_around(table, "rent", 0.3) == whole
+
+
+def test_comparing_homes_shuffles_no_more_than_the_homes(spark):
+    few, many = (bytes_shuffled(M.comparable_rents_nearby(log_frame(spark, crowded_homes(n)))) for n in (100, 800))
+    assert many < 9 * few
+
+
 def test_price_index_equals_least_squares_over_all_rents(spark):
     random.seed(3)
     prices = {(i, run): random.randrange(400, 2000) for i in range(30) for run in random.sample(range(8), random.choice([1, 2, 3, 6]))}
