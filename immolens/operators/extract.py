@@ -2,17 +2,14 @@
 
 Fields located by a regular expression (the embedded page state, the JSON keys
 of a detail page) are built-in Spark expressions. Fields located by a CSS
-selector need an HTML parser, which Spark lacks: they take one ``mapInPandas``
-pass that runs the small matcher of :mod:`immolens.functions.html` over Arrow
-batches of pages, returning only the extracted strings; every conversion after
-that is again a Spark expression.
+selector need an HTML parser, which Spark lacks: they take one Python function
+that runs the small matcher of :mod:`immolens.functions.html` on a page and
+returns only the extracted strings; every conversion after that is again a
+Spark expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,51 +75,34 @@ def detail_pages(pages: DataFrame) -> DataFrame:
     return usable_pages(pages).filter(F.col("url").endswith(".htm/"))
 
 
-def _map_pages(pages: DataFrame, key: list[str], run, found: list[T.StructField]) -> DataFrame:
-    """``run`` over batches of the ``key`` columns and ``html``.
+def _selected(fields: list[Field], kind: T.DataType) -> Column:
+    """What ``fields`` select in ``html``, as a column of type ``kind``.
 
-    Times pass through Python as microseconds, so no time zone can shift them.
+    A plain function gets pages in small lots however many a task has, where Arrow
+    would hold thousands of whole pages at once. Marked as not deterministic, it
+    runs once per page for all that reads its result.
     """
-    times = {k for k in key if isinstance(pages.schema[k].dataType, T.TimestampType)}
-    schema = [T.StructField(k, T.LongType()) if k in times else pages.schema[k] for k in key]
-    rows = pages.select(*[F.unix_micros(k).alias(k) if k in times else k for k in key], "html")
-    return rows.mapInPandas(run, T.StructType(schema + found)).select(
-        *[F.timestamp_micros(k).alias(k) if k in times else k for k in key], *[f.name for f in found]
-    )
-
-
-def select_fields(pages: DataFrame, fields: list[Field], key: list[str] = PAGE_KEY) -> DataFrame:
-    """One row per page: ``key`` columns and the text or attribute of each field's first match."""
     ship_by_value(html_helper)
     extract_page = html_helper.extract
-    names = [f.name for f in fields]
+    single = isinstance(kind, T.ArrayType)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = [extract_page(h, fields) for h in batch["html"]]
-            out = batch[key].copy()
-            for n in names:
-                out[n] = [v[n] for v in values]
-            yield out
+    def run(html: str) -> object:
+        found = extract_page(html, fields)
+        return found[fields[0].name] if single else tuple(found[f.name] for f in fields)
 
-    return _map_pages(pages, key, run, [T.StructField(n, T.StringType()) for n in names])
+    return F.udf(run, kind, useArrow=False).asNondeterministic()("html")
 
 
-def select_every(pages: DataFrame, field: Field, key: list[str] = PAGE_KEY) -> DataFrame:
-    """One row per match of ``field`` in each page, in document order: ``key``, ``pos``, value."""
-    ship_by_value(html_helper)
-    extract_page = html_helper.extract
+def select_fields(pages: DataFrame, fields: list[Field], key: list[str] = PAGE_KEY) -> DataFrame:
+    """One row per page: ``key`` columns and the text or attribute of each field's first match."""
+    kind = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+    return pages.select(*key, _selected(fields, kind).alias("_found")).select(*key, "_found.*")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for rec in batch[key + ["html"]].itertuples(index=False):
-                found = extract_page(rec[-1], [field])[field.name]
-                rows.extend((*rec[:-1], pos, value) for pos, value in enumerate(found))
-            yield pd.DataFrame(rows, columns=key + ["pos", field.name])
 
-    found = [T.StructField("pos", T.IntegerType()), T.StructField(field.name, T.StringType())]
-    return _map_pages(pages, key, run, found)
+def select_every(pages: DataFrame, field: Field, key: list[str] = PAGE_KEY) -> DataFrame:
+    """One row per match of ``field`` in each page, in document order: ``key``, ``pos``, value."""
+    found = pages.select(*key, _selected([field], T.ArrayType(T.StringType())).alias("_found"))
+    return found.select(*key, F.posexplode("_found").alias("pos", field.name))
 
 
 def state_total() -> Column:

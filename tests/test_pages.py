@@ -163,3 +163,14 @@ def test_a_search_of_many_pages_numbers_each_once(spark):
     assert pages.schema["page_no"].dataType.simpleString() == "int"
     counts = pages.groupBy("seed_url").agg(F.count("*"), F.countDistinct("page_no"), F.min("page_no"), F.max("page_no"))
     assert sorted(tuple(r)[1:] for r in counts.collect()) == [(10_000, 10_000, 1, 10_000), (25_001, 25_001, 1, 25_001)]
+
+
+def gathers_pages_in_arrow(df) -> bool:
+    """Whether Python gets whole Arrow batches, which may hold thousands of pages."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Python" in plan or "Pandas" in plan
+    return "Arrow" in plan or "Pandas" in plan
+
+
+def test_titles_are_read_from_small_lots_of_pages(spark):
+    assert not gathers_pages_in_arrow(X.extract_titles(spark.createDataFrame([], PAGE_ARCHIVE)))
