@@ -174,3 +174,9 @@ def gathers_pages_in_arrow(df) -> bool:
 
 def test_titles_are_read_from_small_lots_of_pages(spark):
     assert not gathers_pages_in_arrow(X.extract_titles(spark.createDataFrame([], PAGE_ARCHIVE)))
+
+
+def test_result_counts_are_read_from_small_lots_of_pages(spark):
+    pages = spark.createDataFrame([], PAGE_ARCHIVE)
+    assert not gathers_pages_in_arrow(X.extract_result_count(pages))
+    assert not gathers_pages_in_arrow(X.result_count_mismatches(pages))
