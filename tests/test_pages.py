@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from immolens.functions.html import Field, extract
 from immolens.operators import extract as X
 from immolens.operators import frontier as FR
+from immolens.plans.crawl import parse_detail_pages
 from immolens.schema import PAGE_ARCHIVE
 
 FETCHED = dt.datetime(2018, 11, 10, 7, 0)
@@ -180,3 +181,9 @@ def test_result_counts_are_read_from_small_lots_of_pages(spark):
     pages = spark.createDataFrame([], PAGE_ARCHIVE)
     assert not gathers_pages_in_arrow(X.extract_result_count(pages))
     assert not gathers_pages_in_arrow(X.result_count_mismatches(pages))
+
+
+def test_details_and_links_are_read_from_small_lots_of_pages(spark):
+    pages = spark.createDataFrame([], PAGE_ARCHIVE)
+    assert not gathers_pages_in_arrow(parse_detail_pages(pages))
+    assert not gathers_pages_in_arrow(X.extract_links(pages))
